@@ -58,11 +58,15 @@ def snapshot_times(catalog: DataFrame) -> Column:
     return catalog.select(F.array_sort(F.collect_set(SNAPSHOT_AT))).scalar()
 
 
-def snapshot_in_effect(ts: str | Column, times: Column) -> Column:
-    """Greatest snapshot time at or before ``ts`` (NULL before the first snapshot)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    earlier = F.filter(times, lambda s: s <= c)
-    return F.when(F.size(earlier) > 0, F.element_at(earlier, -1))
+def with_snapshot_in_effect(df: DataFrame, ts: str, catalog: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` = greatest snapshot time of ``catalog`` at or before ``ts``
+    (NULL before the first snapshot)."""
+    earlier = F.filter("_snapshot_times", lambda s: s <= F.col(ts))
+    return (
+        df.withColumn("_snapshot_times", snapshot_times(catalog))
+        .withColumn(out, F.when(F.size(earlier) > 0, F.try_element_at(earlier, F.lit(-1))))
+        .drop("_snapshot_times")
+    )
 
 
 def as_of_lookup(keys: DataFrame, key: str, epoch: str, catalog: DataFrame,
