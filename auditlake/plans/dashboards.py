@@ -266,10 +266,10 @@ def top_reports_per_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 TOP_REPORTS_PER_DAY_SQL = CLEAN_EVENTS_SQL + """,
-v AS (SELECT day, ReportId, count(*) AS views FROM clean_events
+v AS (SELECT day, ReportId, count(*) AS views, min(ReportName) AS report_name FROM clean_events
       WHERE Operation = 'ViewReport' AND ReportId IS NOT NULL GROUP BY day, ReportId),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY views DESC, ReportId) AS rank FROM v)
-SELECT day, CAST(rank AS INTEGER) AS rank, ReportId, views FROM r WHERE rank <= 10
+SELECT day, CAST(rank AS INTEGER) AS rank, ReportId, report_name, views FROM r WHERE rank <= 10
 """
 
 
@@ -598,3 +598,9 @@ def heavy_hitter_users(records: DataFrame, support: float = HEAVY_HITTER_SUPPORT
 
 def heavy_hitter_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitter_users(read_table(spark, source_dir, ACTIVITY_EVENTS))
+
+
+HEAVY_HITTER_USERS_SQL = CLEAN_EVENTS_SQL + """,
+c AS (SELECT "user", count(*) AS events_est FROM clean_events WHERE "user" IS NOT NULL GROUP BY 1)
+SELECT * FROM c WHERE events_est >= 0.01 * (SELECT sum(events_est) FROM c)
+"""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from auditlake.functions.text import audit_text
 from auditlake.functions.times import parse_event_time, utc_date
 from auditlake.operators.enrich import unique_latest
-from auditlake.operators.events import FIRST_DELIVERIES_SQL, _EVENT_TIME_SQL, content_columns, first_deliveries
+from auditlake.operators.events import (
+    FIRST_DELIVERIES_SQL, _EVENT_TIME_SQL, content_columns, first_deliveries,
+)
 from auditlake.operators.enrich import latest_snapshot
 from auditlake.plans.feed_quality import key_conflicts, unparseable_creation_times
 from auditlake.schema import (

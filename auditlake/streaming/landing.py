@@ -20,7 +20,8 @@ from auditlake.functions.text import normalize_user
 from auditlake.functions.times import parse_event_time, utc_date, utc_hour_start
 from auditlake.operators.enrich import unique_latest
 from auditlake.operators.events import first_deliveries
-from auditlake.plans.behaviour import sessions_from_events
+from auditlake.operators.events import CLEAN_EVENTS_SQL, FIRST_DELIVERIES_SQL
+from auditlake.plans.behaviour import USER_SESSIONS_SQL, sessions_from_events
 from auditlake.plans.feed_quality import unparseable_creation_times
 from auditlake.plans.loads import audit_rows
 from auditlake.schema import ACTIVITY_DATE, EVENT_ID
@@ -380,3 +381,16 @@ def incremental_audit_load_job(spark: SparkSession, source_dir: str) -> DataFram
         read_table(spark, source_dir, DATASET_CATALOG), read_table(spark, source_dir, CAPACITY_CATALOG),
         table, f"{root}/checkpoint", f"{root}/work", _records_schema(spark, source_dir)))
     return scan_audit_table(spark, table)
+
+
+# Reference SQL of the final stream results: the batch answers.
+STREAMING_EVENT_DEDUP_SQL = f"""WITH {FIRST_DELIVERIES_SQL}
+SELECT {", ".join(DEDUP_COLUMNS)} FROM first_deliveries
+"""
+
+STREAMING_HOURLY_COUNTS_SQL = CLEAN_EVENTS_SQL + """
+SELECT date_trunc('hour', event_time) AS hour_start, Operation, count(*) AS events
+FROM clean_events GROUP BY 1, 2
+"""
+
+STREAMING_USER_SESSIONS_SQL = USER_SESSIONS_SQL

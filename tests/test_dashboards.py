@@ -39,8 +39,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
 
 def test_top_reports_ranks(spark, sf001, duck_sf001):
     df = d.top_reports_per_day_job(spark, sf001)
-    assert_same_rows(df, duck_sf001, d.TOP_REPORTS_PER_DAY_SQL,
-                     ["day", "rank", "ReportId", "views"])
+    assert_same_rows(df, duck_sf001, d.TOP_REPORTS_PER_DAY_SQL)
 
 
 def _exact_distinct(spark, src, keys):
