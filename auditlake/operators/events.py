@@ -72,7 +72,7 @@ def clean_events(records: DataFrame, include_null_ids: bool = True) -> DataFrame
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
 # event set above; the query reference SQL in plans/ builds on it.
-_EVENT_TIME_SQL = (
+EVENT_TIME_SQL = (
     "CASE WHEN regexp_full_match(CreationTime, "
     "'\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,7})?Z?') "
     "AND substr(CreationTime, 18, 2) < '60' "
@@ -104,10 +104,19 @@ first_deliveries AS (
 
 CLEAN_EVENTS_SQL = f"""WITH {FIRST_DELIVERIES_SQL},
 timed AS (
-  SELECT *, {_EVENT_TIME_SQL} AS event_time, nullif(lower(trim(UserId)), '') AS "user"
+  SELECT *, {EVENT_TIME_SQL} AS event_time, nullif(lower(trim(UserId)), '') AS "user"
   FROM first_deliveries
 ),
 clean_events AS (
   SELECT *, CAST(event_time AS DATE) AS day FROM timed WHERE event_time IS NOT NULL
 )
 """
+
+
+def filter_day_window(events: DataFrame, day, time_col: str = "event_time") -> DataFrame:
+    """Events of one UTC day: event time in [day, day + 1), half open."""
+    from auditlake.functions.times import day_start
+
+    start = day_start(F.lit(day).cast("date"))
+    end = day_start(F.date_add(F.lit(day).cast("date"), 1))
+    return events.where((F.col(time_col) >= start) & (F.col(time_col) < end))

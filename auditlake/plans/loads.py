@@ -16,7 +16,7 @@ from auditlake.functions.text import audit_text
 from auditlake.functions.times import parse_event_time, utc_date
 from auditlake.operators.enrich import unique_latest
 from auditlake.operators.events import (
-    FIRST_DELIVERIES_SQL, _EVENT_TIME_SQL, content_columns, first_deliveries,
+    FIRST_DELIVERIES_SQL, EVENT_TIME_SQL, content_columns, first_deliveries,
 )
 from auditlake.operators.enrich import latest_snapshot
 from auditlake.plans.feed_quality import key_conflicts, unparseable_creation_times
@@ -108,7 +108,7 @@ _AUDIT_VALUE_SQL = {
 }
 
 AUDIT_ROWS_SQL = f"""WITH {FIRST_DELIVERIES_SQL},
-e AS (SELECT *, CAST({_EVENT_TIME_SQL} AS DATE) AS activity_date FROM first_deliveries),
+e AS (SELECT *, CAST({EVENT_TIME_SQL} AS DATE) AS activity_date FROM first_deliveries),
 ds AS (SELECT id, any_value(isRefreshable) AS isRefreshable, any_value(configuredBy) AS configuredBy
        FROM dataset_catalog WHERE snapshot_at = (SELECT max(snapshot_at) FROM dataset_catalog)
        GROUP BY id HAVING count(*) = 1),

@@ -104,3 +104,23 @@ def append_audit_jdbc(rows: DataFrame, url: str, table: str, properties: dict |
      .option("numPartitions", num_partitions)
      .option("createTableColumnTypes", column_types)
      .jdbc(url, table, properties=properties or {}))
+
+
+def conform_columns(df: DataFrame, columns: list[str] = AUDIT_COLUMNS,
+                    case_sensitive: bool = False) -> DataFrame:
+    """Project ``df`` onto ``columns`` in that order, as text.
+
+    Each target takes the source column of the same name (ignoring case unless
+    ``case_sensitive``); a target without a source becomes a text NULL. Extra
+    columns are dropped. Inserting by position into the audit table needs
+    exactly this order.
+    """
+    by_name = {c: c for c in df.columns} if case_sensitive else {c.lower(): c for c in df.columns}
+
+    def source(target: str):
+        return by_name.get(target if case_sensitive else target.lower())
+
+    return df.select(*[
+        (F.col(f"`{source(c)}`").cast("string") if source(c) else F.lit(None).cast("string")).alias(c)
+        for c in columns
+    ])
