@@ -23,19 +23,29 @@ def content_columns(records: DataFrame) -> list[str]:
     return [c for c in records.columns if c not in LANDING_COLUMNS]
 
 
-def first_deliveries(records: DataFrame, include_null_ids: bool = True) -> DataFrame:
+def first_deliveries(records: DataFrame, include_null_ids: bool = True,
+                     columns: list[str] | None = None) -> DataFrame:
     """One row per event: the earliest-landed copy of each Id (ties: smallest
     page_id), and, for records without Id, the earliest copy of each distinct content.
     Copies that still tie are ordered by their field values, non-NULL first, so the
     choice is the same on every run.
 
+    ``columns`` names the fields the caller needs (all by default). Only those,
+    with Id and the landing columns, are read and shuffled for records with an
+    Id; records without one are still compared on their whole content.
+
     Both halves shuffle once on their key; an Id has only a handful of copies, so
     no partition grows with a hot user, workspace or report.
     """
+    if columns is None:
+        keep = list(records.columns)
+    else:
+        wanted = set(columns) | {"Id", *LANDING_COLUMNS}
+        keep = [c for c in records.columns if c in wanted]
     order = [F.col("landed_at").asc_nulls_last(), F.col("page_id").asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in EVENT_FIELDS if c in records.columns]
+    order += [F.col(c).asc_nulls_last() for c in EVENT_FIELDS if c in keep]
     with_id = (
-        records.where(F.col("Id").isNotNull())
+        records.where(F.col("Id").isNotNull()).select(*keep)
         .withColumn(_RN, F.row_number().over(Window.partitionBy("Id").orderBy(*order)))
         .where(F.col(_RN) == 1)
         .drop(_RN)
@@ -47,7 +57,7 @@ def first_deliveries(records: DataFrame, include_null_ids: bool = True) -> DataF
         .withColumn(_RN, F.row_number().over(
             Window.partitionBy(*content_columns(records)).orderBy(*order)))
         .where(F.col(_RN) == 1)
-        .drop(_RN)
+        .select(*keep)
     )
     return with_id.unionByName(without_id)
 
@@ -61,12 +71,15 @@ def with_event_fields(events: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(records: DataFrame, include_null_ids: bool = True) -> DataFrame:
+def clean_events(records: DataFrame, include_null_ids: bool = True,
+                 columns: list[str] | None = None) -> DataFrame:
     """Deduplicated events with a readable event time, plus event_time, day and user.
 
-    This is the event set every dashboard table is computed from.
+    This is the event set every dashboard table is computed from. ``columns``
+    names the fields a query needs besides CreationTime and UserId (all by default).
     """
-    events = with_event_fields(first_deliveries(records, include_null_ids))
+    needed = None if columns is None else [*columns, "CreationTime", "UserId"]
+    events = with_event_fields(first_deliveries(records, include_null_ids, needed))
     return events.where(F.col("event_time").isNotNull())
 
 

@@ -22,16 +22,12 @@ def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_events(read_table(spark, source_dir, ACTIVITY_EVENTS))
-
-
 # --- activity_summary -------------------------------------------------------
 
 def activity_summary(records: DataFrame) -> DataFrame:
     """Events and distinct users per UTC day and Activity."""
     return (
-        clean_events(records)
+        clean_events(records, columns=["Activity"])
         .groupBy("day", "Activity")
         .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user").alias("users"))
     )
@@ -53,7 +49,7 @@ def user_activity(records: DataFrame) -> DataFrame:
     """Per user (NULL user one row): events, active days, client addresses,
     first and last event time, failed actions."""
     return (
-        clean_events(records)
+        clean_events(records, columns=["ClientIP", "IsSuccess"])
         .groupBy("user")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -83,7 +79,7 @@ FROM clean_events GROUP BY "user"
 def report_usage(records: DataFrame) -> DataFrame:
     """Per non-NULL ReportId: events, views, distinct users and last use."""
     return (
-        clean_events(records)
+        clean_events(records, columns=["ReportId", "Operation"])
         .where(F.col("ReportId").isNotNull())
         .groupBy("ReportId")
         .agg(
@@ -112,7 +108,7 @@ def daily_active_users(records: DataFrame) -> DataFrame:
     """Per UTC day: events, distinct people and distinct service principals."""
     is_service = F.coalesce(F.col("UserType") == F.lit(SERVICE_PRINCIPAL_USER_TYPE), F.lit(False))
     return (
-        clean_events(records)
+        clean_events(records, columns=["UserType"])
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -146,7 +142,8 @@ def rolling_active_users(records: DataFrame) -> DataFrame:
     work is two rows per user-day, never one row per user per covered day.
     """
     user_days = (
-        clean_events(records).where(F.col("user").isNotNull()).select("user", "day").distinct()
+        clean_events(records, columns=[])
+        .where(F.col("user").isNotNull()).select("user", "day").distinct()
     )
     by_user = Window.partitionBy("user").orderBy("day")
     next_day = F.lead("day").over(by_user)
@@ -205,7 +202,7 @@ APPROX_RSD = 0.01
 def approx_daily_users(records: DataFrame) -> DataFrame:
     """Per day and WorkspaceId: exact events and HyperLogLog++ distinct users."""
     return (
-        clean_events(records)
+        clean_events(records, columns=["WorkspaceId"])
         .groupBy("day", "WorkspaceId")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -223,7 +220,7 @@ def approx_daily_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def operation_mix_by_workspace(records: DataFrame) -> DataFrame:
     """Per WorkspaceId and Operation: events, users and share of the workspace's events."""
     mix = (
-        clean_events(records)
+        clean_events(records, columns=["WorkspaceId", "Operation"])
         .groupBy("WorkspaceId", "Operation")
         .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user").alias("users"))
     )
@@ -247,7 +244,7 @@ FROM clean_events GROUP BY WorkspaceId, Operation
 def top_reports_per_day(records: DataFrame, k: int = 10) -> DataFrame:
     """The k most viewed reports of each UTC day (ties by ReportId)."""
     views = (
-        clean_events(records)
+        clean_events(records, columns=["Operation", "ReportId", "ReportName"])
         .where((F.col("Operation") == F.lit(VIEW_REPORT)) & F.col("ReportId").isNotNull())
         .groupBy("day", "ReportId")
         .agg(F.count(F.lit(1)).alias("views"), F.min("ReportName").alias("report_name"))
@@ -278,7 +275,7 @@ SELECT day, CAST(rank AS INTEGER) AS rank, ReportId, report_name, views FROM r W
 def top_users_per_workspace(records: DataFrame, k: int = 5) -> DataFrame:
     """The k most active users of each workspace over the whole span."""
     counts = (
-        clean_events(records)
+        clean_events(records, columns=["WorkspaceId"])
         .where(F.col("user").isNotNull() & F.col("WorkspaceId").isNotNull())
         .groupBy("WorkspaceId", "user")
         .agg(F.count(F.lit(1)).alias("events"))
@@ -312,7 +309,7 @@ def activity_cube(records: DataFrame) -> DataFrame:
     level is the bit mask of rolled-up columns: 4 day, 2 Workload, 1 ConsumptionMethod.
     """
     return (
-        clean_events(records)
+        clean_events(records, columns=["Workload", "ConsumptionMethod"])
         .cube("day", "Workload", "ConsumptionMethod")
         .agg(
             F.grouping_id().cast("int").alias("level"),
@@ -340,7 +337,7 @@ FROM clean_events GROUP BY CUBE (day, Workload, ConsumptionMethod)
 def hourly_activity_heatmap(records: DataFrame) -> DataFrame:
     """Events, users and contributing days by ISO weekday and UTC hour."""
     return (
-        clean_events(records)
+        clean_events(records, columns=[])
         .groupBy(iso_weekday("day").alias("weekday"), utc_hour_of_day("event_time").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -366,7 +363,7 @@ FROM clean_events GROUP BY 1, 2
 def failed_operation_rate(records: DataFrame) -> DataFrame:
     """Per day and Operation: events, failures, unknown outcomes and failure rate."""
     counts = (
-        clean_events(records)
+        clean_events(records, columns=["Operation", "IsSuccess"])
         .groupBy("day", "Operation")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -399,7 +396,8 @@ FROM clean_events GROUP BY day, Operation
 def new_and_returning_users(records: DataFrame) -> DataFrame:
     """Per day: active users, users seen for the first time, returning users."""
     user_days = (
-        clean_events(records).where(F.col("user").isNotNull()).select("user", "day").distinct()
+        clean_events(records, columns=[])
+        .where(F.col("user").isNotNull()).select("user", "day").distinct()
     )
     first = user_days.groupBy("user").agg(F.min("day").alias("first_day"))
     return (
@@ -434,7 +432,7 @@ def capacity_hourly_load(records: DataFrame) -> DataFrame:
     from auditlake.schema import REFRESH_DATASET
 
     return (
-        clean_events(records)
+        clean_events(records, columns=["CapacityId", "Operation"])
         .groupBy("CapacityId", utc_hour_start("event_time").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -461,7 +459,7 @@ FROM clean_events GROUP BY 1, 2
 def export_activity_watch(records: DataFrame) -> DataFrame:
     """Exports and downloads per day and user, with distinct reports and failures."""
     return (
-        clean_events(records)
+        clean_events(records, columns=["Operation", "ReportId", "IsSuccess"])
         .where(F.col("Operation").isin(*EXPORT_OPERATIONS))
         .groupBy("day", "user")
         .agg(
@@ -496,7 +494,7 @@ def off_hours_activity(records: DataFrame, start_hour: int = BUSINESS_START_HOUR
     weekday = iso_weekday("day")
     in_hours = (weekday <= 5) & (hour >= start_hour) & (hour < end_hour)
     return (
-        clean_events(records)
+        clean_events(records, columns=[])
         .where(F.col("user").isNotNull())
         .groupBy("user")
         .agg(F.count(F.lit(1)).alias("events"), _count_if(~in_hours).alias("off_hours"))
@@ -526,7 +524,7 @@ def user_client_addresses(records: DataFrame) -> DataFrame:
     """Per user and client address: first and last use, events, and whether the
     address first appeared a week or more after the user's first event."""
     per_address = (
-        clean_events(records)
+        clean_events(records, columns=["ClientIP"])
         .where(F.col("user").isNotNull() & F.col("ClientIP").isNotNull())
         .groupBy("user", "ClientIP")
         .agg(
@@ -536,7 +534,7 @@ def user_client_addresses(records: DataFrame) -> DataFrame:
         )
     )
     user_first = (
-        clean_events(records).where(F.col("user").isNotNull())
+        clean_events(records, columns=[]).where(F.col("user").isNotNull())
         .groupBy("user").agg(F.min("event_time").alias("user_first"))
     )
     late = hours_between("first_seen", "user_first") >= F.lit(24.0 * LATE_ADDRESS_DAYS)
@@ -565,7 +563,7 @@ SELECT a.*, a.first_seen >= u.uf + INTERVAL 7 DAY AS late_new FROM a JOIN u USIN
 def approx_report_reach(records: DataFrame) -> DataFrame:
     """Per viewed report: exact views and HyperLogLog++ distinct viewers."""
     return (
-        clean_events(records)
+        clean_events(records, columns=["Operation", "ReportId"])
         .where((F.col("Operation") == F.lit(VIEW_REPORT)) & F.col("ReportId").isNotNull())
         .groupBy("ReportId")
         .agg(
@@ -590,7 +588,7 @@ def heavy_hitter_users(records: DataFrame, support: float = HEAVY_HITTER_SUPPORT
     user it sees and spills when that map outgrows memory, so memory per task stays
     bounded; the counts reported are exact, which lies within any estimate bound.
     """
-    events = clean_events(records).where(F.col("user").isNotNull())
+    events = clean_events(records, columns=[]).where(F.col("user").isNotNull())
     counts = events.groupBy("user").agg(F.count(F.lit(1)).alias("events_est"))
     total = events.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("events_est") >= total * F.lit(support))
