@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
-# Settings the jobs are written for: AQE for runtime re-planning and skew splits,
-# UTC as the session zone so that displayed timestamps are UTC.
+# Settings the jobs are written for: AQE for runtime re-planning, partition
+# coalescing and skew splits; scan and shuffle partitions of about 256 MB so
+# that a task's share fits executor memory at any data size; UTC as the session
+# zone so that displayed timestamps are UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
