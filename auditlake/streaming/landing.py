@@ -21,7 +21,7 @@ from auditlake.functions.times import parse_event_time, utc_date, utc_hour_start
 from auditlake.operators.enrich import unique_latest
 from auditlake.operators.events import first_deliveries
 from auditlake.operators.events import CLEAN_EVENTS_SQL, FIRST_DELIVERIES_SQL
-from auditlake.plans.behaviour import USER_SESSIONS_SQL, sessions_from_events
+from auditlake.plans.behaviour import SESSION_GAP_SECONDS, USER_SESSIONS_SQL, sessions_from_events
 from auditlake.plans.feed_quality import unparseable_creation_times
 from auditlake.plans.loads import audit_rows
 from auditlake.schema import ACTIVITY_DATE, EVENT_ID
@@ -71,6 +71,11 @@ KEY_SCHEMA = T.StructType([
     T.StructField(KEY_BUCKET, T.IntegerType(), True)])
 
 
+def user_bucket(user: str = "user"):
+    """Hash bucket of a user, the partition of the session tables."""
+    return F.pmod(F.xxhash64(user), F.lit(SESSION_USER_BUCKETS)).cast("int")
+
+
 def landing_stream(spark: SparkSession, landing_path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed record files as a stream, oldest files first."""
@@ -80,6 +85,13 @@ def landing_stream(spark: SparkSession, landing_path: str, schema: T.StructType,
     return reader.parquet(landing_path)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _ensure(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
     spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
 
@@ -125,17 +137,21 @@ def store_first_arrivals(batch: DataFrame, keys_path: str, events_path: str,
     Events are recognised by key in a key store partitioned by key bucket, so a
     copy that arrives weeks later, even with different field values, is known.
     The batch's unseen events are staged under the batch id, then appended to
-    the event table (partitioned by event day) and to the key store. Each step
-    only adds what is missing, so a batch replayed after a failure at any point
-    completes the work without adding anything twice.
+    the event table (partitioned by event day) and to the key store. A replayed
+    batch reuses its committed staging, and each later step only adds what is
+    missing, so a failure at any point is completed on replay without adding
+    anything twice and without losing the batch's new events for the tables
+    derived from them.
     """
     spark = batch.sparkSession
-    keyed = keyed_first_deliveries(batch)
-    # One value per touched bucket: at most KEY_BUCKETS.
-    buckets = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
-    seen = spark.read.schema(KEY_SCHEMA).parquet(keys_path).where(F.col(KEY_BUCKET).isin(buckets))
-    new = keyed.join(seen, [KEY_BUCKET, EVENT_KEY], "left_anti")
-    new.write.mode("overwrite").parquet(staging_path)
+    if not _committed(spark, staging_path):
+        keyed = keyed_first_deliveries(batch)
+        # One value per touched bucket: at most KEY_BUCKETS.
+        buckets = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
+        seen = spark.read.schema(KEY_SCHEMA).parquet(keys_path).where(
+            F.col(KEY_BUCKET).isin(buckets))
+        new = keyed.join(seen, [KEY_BUCKET, EVENT_KEY], "left_anti")
+        new.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     _append_unseen(staged, events_path, STORE_SCHEMA, EVENT_DAY, [EVENT_DAY, EVENT_KEY])
     _append_unseen(staged, keys_path, KEY_SCHEMA, KEY_BUCKET, [KEY_BUCKET, EVENT_KEY])
@@ -219,6 +235,57 @@ def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 # --- streaming_user_sessions ------------------------------------------------
 
+def update_sessions(people: DataFrame, session_events_path: str, sessions_path: str,
+                    staging_path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
+    """Merge new events of people into the stored sessions.
+
+    Only sessions that a new event can touch change: those of the same user
+    whose span, widened by the gap, reaches the new events' time range. The
+    stored events of that user inside the union of that range and those
+    sessions are sessionized again, and the result replaces the touched
+    sessions in the user buckets involved. A late event that bridges two
+    sessions therefore merges them, and rerunning an update changes nothing.
+    """
+    spark = people.sparkSession
+    _append_unseen(people, session_events_path, SESSION_EVENT_SCHEMA, USER_BUCKET,
+                   [USER_BUCKET, EVENT_KEY])
+    # One value per touched bucket: at most SESSION_USER_BUCKETS.
+    buckets = [r[0] for r in people.select(USER_BUCKET).distinct().collect()]
+    if not buckets:
+        return
+    gap = F.lit(gap_seconds * 1_000_000)
+    spans = people.groupBy("user").agg(F.min("event_time").alias("_lo"),
+                                       F.max("event_time").alias("_hi"))
+    stored = spark.read.schema(SESSION_SCHEMA).parquet(sessions_path).where(
+        F.col(USER_BUCKET).isin(buckets))
+    touched = (
+        stored.join(spans, "user")
+        .where((F.unix_micros("session_end") + gap >= F.unix_micros("_lo"))
+               & (F.unix_micros("session_start") - gap <= F.unix_micros("_hi")))
+        .select("user", "session_start", "session_end")
+    )
+    ranges = (
+        spans.join(touched.groupBy("user").agg(F.min("session_start").alias("_s_lo"),
+                                               F.max("session_end").alias("_s_hi")),
+                   "user", "left")
+        .select("user", F.least("_lo", "_s_lo").alias("_from"),
+                F.greatest("_hi", "_s_hi").alias("_to"))
+    )
+    events = (
+        spark.read.schema(SESSION_EVENT_SCHEMA).parquet(session_events_path)
+        .where(F.col(USER_BUCKET).isin(buckets))
+        .join(ranges, "user")
+        .where(F.col("event_time").between(F.col("_from"), F.col("_to")))
+    )
+    redone = sessions_from_events(events, gap_seconds).withColumn(USER_BUCKET, user_bucket())
+    kept = stored.join(touched.select("user", "session_start"), ["user", "session_start"],
+                       "left_anti")
+    merged = kept.unionByName(redone.select(*[f.name for f in SESSION_SCHEMA.fields]))
+    merged.write.mode("overwrite").parquet(staging_path)
+    (spark.read.schema(SESSION_SCHEMA).parquet(staging_path).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(USER_BUCKET).parquet(sessions_path))
+
+
 def start_user_sessions(spark: SparkSession, landing_path: str, store_path: str,
                         session_events_path: str, sessions_path: str, checkpoint_path: str,
                         records_schema: T.StructType, available_now: bool = True,
@@ -226,14 +293,12 @@ def start_user_sessions(spark: SparkSession, landing_path: str, store_path: str,
     """Maintain user sessions equal to the batch sessions at every point.
 
     New events of people with readable times go to a session event store
-    partitioned by user bucket; each batch recomputes the sessions of the user
-    buckets it touched and overwrites those buckets in the sessions table, so a
-    late event that bridges two sessions merges them.
+    partitioned by user bucket, and each batch merges them into the stored
+    sessions (see ``update_sessions``).
     """
     keys_path, events_path = _ensure_stores(spark, store_path)
     _ensure(spark, session_events_path, SESSION_EVENT_SCHEMA, USER_BUCKET)
     _ensure(spark, sessions_path, SESSION_SCHEMA, USER_BUCKET)
-    bucket = F.pmod(F.xxhash64("user"), F.lit(SESSION_USER_BUCKETS)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = store_first_arrivals(batch, keys_path, events_path,
@@ -242,21 +307,11 @@ def start_user_sessions(spark: SparkSession, landing_path: str, store_path: str,
             new.withColumn("user", normalize_user("UserId"))
             .withColumn("event_time", parse_event_time("CreationTime"))
             .where(F.col("user").isNotNull() & F.col("event_time").isNotNull())
-            .withColumn(USER_BUCKET, bucket)
+            .withColumn(USER_BUCKET, user_bucket())
+            .select(*[f.name for f in SESSION_EVENT_SCHEMA.fields])
         )
-        # One row per touched bucket: at most SESSION_USER_BUCKETS values.
-        buckets = [r[0] for r in people.select(USER_BUCKET).distinct().collect()]
-        if not buckets:
-            return
-        _append_unseen(people, session_events_path, SESSION_EVENT_SCHEMA, USER_BUCKET,
-                       [USER_BUCKET, EVENT_KEY])
-        touched = spark.read.schema(SESSION_EVENT_SCHEMA).parquet(session_events_path).where(
-            F.col(USER_BUCKET).isin(buckets))
-        sessions = sessions_from_events(touched).withColumn(USER_BUCKET, bucket)
-        staged = f"{sessions_path}/_staging/batch={batch_id}"
-        sessions.write.mode("overwrite").parquet(staged)
-        (spark.read.schema(SESSION_SCHEMA).parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(USER_BUCKET).parquet(sessions_path))
+        update_sessions(people, session_events_path, sessions_path,
+                        f"{sessions_path}/_staging/batch={batch_id}")
 
     writer = (landing_stream(spark, landing_path, records_schema, max_files_per_trigger)
               .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path))

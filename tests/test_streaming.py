@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -102,3 +103,28 @@ def test_incremental_load_equals_daily_load(spark, landed, odd_dir, tmp_path):
     loads.daily_audit_load(spark, records, datasets, capacities, batch_table)
     want = scan_audit_table(spark, batch_table)
     assert spark_rows(got) == spark_rows(want)
+
+
+def _people(spark, rows):
+    # Made-up session events: (user, time, report, key).
+    data = [(u, dt.datetime.fromisoformat(t), r, k, 0) for u, t, r, k in rows]
+    return spark.createDataFrame(data, st.SESSION_EVENT_SCHEMA).withColumn(
+        st.USER_BUCKET, st.user_bucket())
+
+
+def test_late_event_bridges_two_sessions(spark, tmp_path):
+    events, sessions = str(tmp_path / "e"), str(tmp_path / "s")
+    st._ensure(spark, events, st.SESSION_EVENT_SCHEMA, st.USER_BUCKET)
+    st._ensure(spark, sessions, st.SESSION_SCHEMA, st.USER_BUCKET)
+    first = _people(spark, [("u", "2024-03-01T10:00:00", "r1", "a"),
+                            ("u", "2024-03-01T10:50:00", "r2", "b"),
+                            ("v", "2024-03-01T10:20:00", None, "c")])
+    st.update_sessions(first, events, sessions, str(tmp_path / "stage1"))
+    got = sorted((r.user, r.events) for r in st.read_sessions(spark, sessions).collect())
+    assert got == [("u", 1), ("u", 1), ("v", 1)]
+    late = _people(spark, [("u", "2024-03-01T10:25:00", "r1", "d")])
+    st.update_sessions(late, events, sessions, str(tmp_path / "stage2"))
+    st.update_sessions(late, events, sessions, str(tmp_path / "stage3"))
+    got = sorted((r.user, r.session_start.isoformat(), r.events, r.reports)
+                 for r in st.read_sessions(spark, sessions).collect())
+    assert got == [("u", "2024-03-01T10:00:00", 3, 2), ("v", "2024-03-01T10:20:00", 1, 0)]
