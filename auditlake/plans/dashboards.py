@@ -590,7 +590,8 @@ def heavy_hitter_users(records: DataFrame, support: float = HEAVY_HITTER_SUPPORT
     """
     events = clean_events(records, columns=[]).where(F.col("user").isNotNull())
     counts = events.groupBy("user").agg(F.count(F.lit(1)).alias("events_est"))
-    total = events.select(F.count(F.lit(1))).scalar()
+    # N is summed from the per-user counts, one row per user, not from the events.
+    total = counts.select(F.sum("events_est")).scalar()
     return counts.where(F.col("events_est") >= total * F.lit(support))
 
 

@@ -95,3 +95,17 @@ def test_conform_columns(spark):
     strict = conform_columns(df, ["RecordType", "CapacityName"], case_sensitive=True)
     assert tuple(strict.first()) == ("20", None)
     assert F is not None
+
+
+def test_landed_response_files(spark, tmp_path):
+    from auditlake.sources.feed import scan_feed_pages_json
+
+    # Made-up landed responses, one page per file, one of them truncated.
+    (tmp_path / "p1.json").write_text(json.dumps(
+        {"activityEventEntities": [{"Id": "a"}, {"Id": "b"}], "continuationUri": "next"}))
+    (tmp_path / "p2.json").write_text('{"activityEventEntities": [{"Id": "c"')
+    pages = scan_feed_pages_json(spark, str(tmp_path))
+    assert sorted(r.Id for r in parse_feed_pages(pages).collect()) == ["a", "b"]
+    from auditlake.plans.feed_quality import bad_feed_pages
+
+    assert [r.reason for r in bad_feed_pages(pages).collect()] == ["malformed"]
