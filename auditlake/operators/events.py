@@ -133,3 +133,27 @@ def filter_day_window(events: DataFrame, day, time_col: str = "event_time") -> D
     start = day_start(F.lit(day).cast("date"))
     end = day_start(F.date_add(F.lit(day).cast("date"), 1))
     return events.where((F.col(time_col) >= start) & (F.col(time_col) < end))
+
+
+def stringify_events(events: DataFrame, style: str = "spark") -> DataFrame:
+    """Every named event field as text.
+
+    ``style="spark"`` keeps NULL and writes integers as digits and booleans as
+    'true'/'false'. ``style="python"`` writes the old notebook's spellings for
+    comparison with tables it filled: missing values as 'nan' and booleans as
+    'True'/'False'.
+    """
+    from auditlake.functions.text import audit_text, python_text
+    from auditlake.schema import BOOLEAN_EVENT_FIELDS
+
+    if style not in ("spark", "python"):
+        raise ValueError(f"unknown style: {style}")
+
+    def text(c: str):
+        if style == "spark":
+            return audit_text(c)
+        return python_text(c, "boolean" if c in BOOLEAN_EVENT_FIELDS else "text")
+
+    return events.select(*[
+        text(c).alias(c) if c in EVENT_FIELDS else F.col(c) for c in events.columns
+    ])

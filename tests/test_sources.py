@@ -109,3 +109,14 @@ def test_landed_response_files(spark, tmp_path):
     from auditlake.plans.feed_quality import bad_feed_pages
 
     assert [r.reason for r in bad_feed_pages(pages).collect()] == ["malformed"]
+
+
+def test_stringify_styles(spark):
+    from auditlake.operators.events import stringify_events
+
+    df = spark.createDataFrame([(20, True, None), (None, False, "x")],
+                               "RecordType int, IsSuccess boolean, ClientIP string")
+    spark_style = [tuple(r) for r in stringify_events(df).collect()]
+    assert spark_style == [("20", "true", None), (None, "false", "x")]
+    python_style = [tuple(r) for r in stringify_events(df, "python").collect()]
+    assert python_style == [("20", "True", "nan"), ("nan", "False", "x")]
