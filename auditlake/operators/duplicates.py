@@ -18,6 +18,10 @@ from auditlake.functions.text import collation_key
 
 COPIES = "_copies"
 
+# Copies of one group are generated in chunks of at most this many rows, so no
+# array or task has to hold a whole group of identical rows.
+COPY_CHUNK = 100_000
+
 
 def count_copies(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Distinct rows over ``keys`` (all columns by default, NULL equal to NULL)
@@ -38,27 +42,39 @@ def dedup_rows(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def expand_copies(groups: DataFrame, first: int, out: str) -> DataFrame:
+    """One row per number ``first``..n of each group with count n in ``_copies``.
+
+    Numbers are generated in two steps: first one row per chunk of COPY_CHUNK
+    numbers, spread over tasks, then the numbers of each chunk; a group of a
+    billion copies is expanded by many tasks, each holding one chunk at a time.
+    """
+    cols = [c for c in groups.columns if c != COPIES]
+    last = F.col(COPIES).cast("long")
+    chunks = F.sequence(F.lit(0).cast("long"),
+                        F.floor((last - F.lit(first)) / F.lit(COPY_CHUNK)).cast("long"))
+    per_chunk = (
+        groups.where(last >= F.lit(first))
+        .select(*cols, COPIES, F.explode(chunks).alias("_chunk"))
+        .repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    )
+    lo = F.lit(first) + F.col("_chunk") * F.lit(COPY_CHUNK)
+    hi = F.least(last, lo + F.lit(COPY_CHUNK - 1))
+    return per_chunk.select(*cols, F.explode(F.sequence(lo, hi)).alias(out))
+
+
 def number_duplicates(df: DataFrame, row_num: str = "RowNum") -> DataFrame:
     """Every row once, numbered 1..n within its group of n identical rows.
 
     Identical rows are indistinguishable, so the numbering is generated from the
     group count instead of sorting each group.
     """
-    cols = df.columns
-    return (
-        count_copies(df)
-        .select(*cols, F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))).alias(row_num))
-    )
+    return expand_copies(count_copies(df), 1, row_num)
 
 
 def surplus_rows(df: DataFrame) -> DataFrame:
     """n - 1 copies of each group of n identical rows; the rows a cleanup removes."""
-    cols = df.columns
-    return (
-        count_copies(df).where(F.col(COPIES) > 1)
-        .select(*cols, F.explode(F.sequence(F.lit(2), F.col(COPIES).cast("int"))).alias("_n"))
-        .drop("_n")
-    )
+    return expand_copies(count_copies(df), 2, "_n").drop("_n")
 
 
 def _match(left: DataFrame, right: DataFrame, columns: list[str], null_safe: bool) -> Column:

@@ -21,8 +21,12 @@ def with_global_position(df: DataFrame, order: list[Column], position: str = "ro
     partition ids and local numbers are fixed before the offsets are computed.
     """
     checkpoint_root(df.sparkSession)
+    # A random last key lets the range partitioner split a large run of equal
+    # rows over several tasks; equal rows are interchangeable, so their relative
+    # order does not matter.
     tagged = (
-        df.orderBy(*order)
+        df.withColumn("_spread", F.rand(17)).orderBy(*order, F.col("_spread"))
+        .drop("_spread")
         .select("*", F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().alias("_mid"))
         .checkpoint()

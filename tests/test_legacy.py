@@ -96,3 +96,14 @@ def test_cleanup_rewrites_only_affected_days(spark, tmp_path):
     after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/activity_date=2024-03-02/*")}
     assert before == after
     assert lg.delete_duplicates(spark, path) == 0
+
+
+def test_large_groups_expand_in_chunks(spark, monkeypatch):
+    from auditlake.operators import duplicates
+
+    monkeypatch.setattr(duplicates, "COPY_CHUNK", 3)
+    groups = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, _copies long")
+    numbered = sorted((r.k, r.n) for r in duplicates.expand_copies(groups, 1, "n").collect())
+    assert numbered == [("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", 1), ("c", 2), ("c", 3)]
+    surplus = sorted((r.k, r.n) for r in duplicates.expand_copies(groups, 2, "n").collect())
+    assert surplus == [("a", i) for i in range(2, 8)] + [("c", 2), ("c", 3)]
