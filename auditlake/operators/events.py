@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.functions.text import normalize_user
-from auditlake.functions.times import parse_event_time, utc_date
-from auditlake.schema import EVENT_FIELDS, LANDING_COLUMNS
+from auditlake.functions.text import audit_text, normalize_user, python_text
+from auditlake.functions.times import day_start, parse_event_time, utc_date
+from auditlake.schema import BOOLEAN_EVENT_FIELDS, EVENT_FIELDS, LANDING_COLUMNS
 
 _RN = "_delivery_rank"
 
@@ -128,8 +128,6 @@ clean_events AS (
 
 def filter_day_window(events: DataFrame, day, time_col: str = "event_time") -> DataFrame:
     """Events of one UTC day: event time in [day, day + 1), half open."""
-    from auditlake.functions.times import day_start
-
     start = day_start(F.lit(day).cast("date"))
     end = day_start(F.date_add(F.lit(day).cast("date"), 1))
     return events.where((F.col(time_col) >= start) & (F.col(time_col) < end))
@@ -143,9 +141,6 @@ def stringify_events(events: DataFrame, style: str = "spark") -> DataFrame:
     comparison with tables it filled: missing values as 'nan' and booleans as
     'True'/'False'.
     """
-    from auditlake.functions.text import audit_text, python_text
-    from auditlake.schema import BOOLEAN_EVENT_FIELDS
-
     if style not in ("spark", "python"):
         raise ValueError(f"unknown style: {style}")
 

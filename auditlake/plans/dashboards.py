@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditlake.functions.times import hours_between, iso_weekday, utc_hour_of_day
+from auditlake.functions.times import hours_between, iso_weekday, utc_hour_of_day, utc_hour_start
 from auditlake.operators.events import CLEAN_EVENTS_SQL, clean_events
-from auditlake.schema import EXPORT_OPERATIONS, SERVICE_PRINCIPAL_USER_TYPE, VIEW_REPORT
+from auditlake.schema import (
+    EXPORT_OPERATIONS, REFRESH_DATASET, SERVICE_PRINCIPAL_USER_TYPE, VIEW_REPORT,
+)
 from auditlake.sources.tables import ACTIVITY_EVENTS, read_table
 
 
@@ -428,9 +430,6 @@ FROM ud JOIN f USING ("user") GROUP BY day
 
 def capacity_hourly_load(records: DataFrame) -> DataFrame:
     """Per CapacityId and UTC hour: events, refreshes and distinct users."""
-    from auditlake.functions.times import utc_hour_start
-    from auditlake.schema import REFRESH_DATASET
-
     return (
         clean_events(records, columns=["CapacityId", "Operation"])
         .groupBy("CapacityId", utc_hour_start("event_time").alias("hour_start"))

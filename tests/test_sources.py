@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from auditlake.functions.times import parse_event_time
 from auditlake.operators.events import filter_day_window
 from auditlake.plans.feed_quality import parse_feed_pages
@@ -94,7 +92,6 @@ def test_conform_columns(spark):
     assert tuple(out.first()) == ("20", "x", None)
     strict = conform_columns(df, ["RecordType", "CapacityName"], case_sensitive=True)
     assert tuple(strict.first()) == ("20", None)
-    assert F is not None
 
 
 def test_landed_response_files(spark, tmp_path):
