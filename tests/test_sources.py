@@ -117,3 +117,12 @@ def test_stringify_styles(spark):
     assert spark_style == [("20", "true", None), (None, "false", "x")]
     python_style = [tuple(r) for r in stringify_events(df, "python").collect()]
     assert python_style == [("20", "True", "nan"), ("nan", "False", "x")]
+
+
+def test_command_line_knows_every_job():
+    from auditlake.__main__ import jobs
+
+    names = jobs()
+    assert {"activity_summary", "daily_audit_load", "streaming_user_sessions",
+            "legacy_audit_rows"} <= set(names)
+    assert len(names) >= 60
