@@ -8,7 +8,8 @@ import pytest
 
 from auditlake.plans import behaviour as b
 from auditlake.plans import content as c
-from tests.compare import assert_same_rows
+from auditlake.sources.tables import read_table
+from tests.compare import assert_same_rows, spark_rows
 
 CASES = [
     (c.consumption_mix_by_report_job, c.CONSUMPTION_MIX_BY_REPORT_SQL),
@@ -75,3 +76,11 @@ def test_anomalies_and_roles_run(spark, sf001):
     roles = b.user_role_clusters_job(spark, sf001)
     users = roles.select("user").distinct().count()
     assert users == roles.count() > 0
+
+
+def test_co_usage_pairs_split_large_baskets(spark, sf001):
+    records = read_table(spark, sf001, "activity_events")
+    whole = c.report_co_usage_pairs(records)
+    split = c.report_co_usage_pairs(records, split_size=2)
+    assert spark_rows(split) == spark_rows(whole)
+    assert whole.count() > 0
