@@ -83,12 +83,11 @@ def scan_catalog_responses(spark: SparkSession, path: str, item_schema: T.Struct
     raw = reader.json(path)
     if "_corrupt_record" not in raw.columns:
         raw = raw.withColumn("_corrupt_record", F.lit(None).cast("string"))
-    checked = raw.withColumn(
-        "_ok", F.when(F.col("value").isNull(), F.raise_error(
-            F.concat(F.lit("unreadable admin-list response: "),
-                     F.coalesce(F.substring("_corrupt_record", 1, 200), F.lit("no value array")))))
-        .otherwise(F.lit(True)))
-    items = checked.where(F.col("_ok")).select(F.inline("value"))
+    problem = F.concat(F.lit("unreadable admin-list response: "),
+                       F.coalesce(F.substring("_corrupt_record", 1, 200), F.lit("no value array")))
+    checked = raw.select(
+        F.when(F.col("value").isNull(), F.raise_error(problem)).otherwise(F.col("value")).alias("value"))
+    items = checked.select(F.inline("value"))
     rows = trim_column_names(flatten_records(items))
     if snapshot_at is not None:
         rows = rows.withColumn("snapshot_at", F.lit(snapshot_at).cast("timestamp"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.functions.text import normalize_user
@@ -91,9 +92,11 @@ def landing_stream(spark: SparkSession, landing_path: str, schema: T.StructType,
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    try:
+        spark.read.format("text").load(f"{path}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
 
 def _ensure(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:

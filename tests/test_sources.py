@@ -126,3 +126,20 @@ def test_command_line_knows_every_job():
     assert {"activity_summary", "daily_audit_load", "streaming_user_sessions",
             "legacy_audit_rows"} <= set(names)
     assert len(names) >= 60
+
+
+def test_error_response_fails_the_read(spark, tmp_path):
+    import pytest
+
+    # Made-up error body in place of an admin-list response.
+    (tmp_path / "bad.json").write_text(json.dumps({"error": {"code": "Unauthorized"}}))
+    with pytest.raises(Exception, match="unreadable admin-list response"):
+        scan_datasets(spark, str(tmp_path / "bad.json")).collect()
+
+
+def test_commit_marker_check(spark, tmp_path):
+    from auditlake.streaming.landing import _committed
+
+    assert not _committed(spark, str(tmp_path / "nothing"))
+    spark.range(3).write.parquet(str(tmp_path / "done"))
+    assert _committed(spark, str(tmp_path / "done"))
