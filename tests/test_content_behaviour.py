@@ -84,3 +84,41 @@ def test_co_usage_pairs_split_large_baskets(spark, sf001):
     split = c.report_co_usage_pairs(records, split_size=2)
     assert spark_rows(split) == spark_rows(whole)
     assert whole.count() > 0
+
+
+def _brute_sessions(rows, gap_minutes=30):
+    by_user = {}
+    for _, t, u, r, *_ in rows:
+        by_user.setdefault(u.strip().lower(), []).append((dt.datetime.fromisoformat(t), r))
+    out = set()
+    for u, evs in by_user.items():
+        evs.sort(key=lambda e: e[0])
+        start, last, n, reps = None, None, 0, set()
+        for t, r in evs:
+            if last is not None and (t - last).total_seconds() > gap_minutes * 60:
+                out.add((u, start, last, n, len(reps)))
+                start, n, reps = None, 0, set()
+            start = start or t
+            last, n = t, n + 1
+            if r:
+                reps.add(r)
+        out.add((u, start, last, n, len(reps)))
+    return out
+
+
+def test_sessions_of_a_hot_user_spanning_many_buckets(spark):
+    # Made-up activity: one account active every 10 minutes for two days (one
+    # long session over 48 hourly buckets, a third of all rows), plus others.
+    rows = []
+    base = dt.datetime(2024, 3, 1)
+    for i in range(288):
+        t = base + dt.timedelta(minutes=10 * i)
+        rows.append((f"h{i}", t.isoformat(), "svc@x", f"r{i % 7}", "ViewReport", None, True))
+    for u in range(12):
+        for i in range(48):
+            t = base + dt.timedelta(minutes=45 * i + u)
+            rows.append((f"u{u}-{i}", t.isoformat(), f"user{u}@x", f"r{i % 3}", "ViewReport", None, True))
+    got = {(r.user, r.session_start, r.session_end, r.events, r.reports)
+           for r in b.user_sessions(_events(spark, rows)).collect()}
+    assert got == _brute_sessions(rows)
+    assert ("svc@x", base, base + dt.timedelta(minutes=2870), 288, 7) in got
