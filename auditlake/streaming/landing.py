@@ -1,12 +1,20 @@
 """Structured Streaming jobs over the landing folder of delivered activity records.
 
-Every job reads landed Parquet files as a stream and handles each micro-batch in
-``foreachBatch``. Instead of keeping every event id ever seen in streaming state
-(which grows without bound, and a watermark would drop late events), a batch is
-anti-joined with the events already stored, restricted to the event days the
-batch touches, so only those partitions are read. A batch that is replayed after
-a failure finds its own rows stored and adds nothing; together with the stream
-checkpoint this gives each event exactly once in the sinks, however late it lands.
+Every job reads landed Parquet files as a stream and first reduces it to first
+arrivals: each event once, its earliest delivered copy. Within a micro-batch the
+copies of an event are reduced by an aggregation keyed by (event key, arrival
+time of the batch) with a zero-delay watermark on that arrival time, so each
+batch's choice is final one trigger later; across batches a deduplication on the
+event key, without watermark, keeps each key in the state store for good, so a
+copy arriving weeks later is still recognised and nothing late is dropped. Both
+steps run in the JVM, and their per-batch cost follows the batch, not the
+history (keep the state in RocksDB for large tenants).
+
+The first arrivals of a batch are handled in ``foreachBatch``: staged under the
+batch id, appended to a day-partitioned event table, and used to update the
+derived tables. A replayed batch produces the same first arrivals from the same
+state version, and every write only adds what is missing or replaces what it
+recomputes, so the sinks hold each event exactly once.
 """
 
 from __future__ import annotations
@@ -25,7 +33,7 @@ from auditlake.operators.events import CLEAN_EVENTS_SQL, FIRST_DELIVERIES_SQL
 from auditlake.plans.behaviour import SESSION_GAP_SECONDS, USER_SESSIONS_SQL, sessions_from_events
 from auditlake.plans.feed_quality import unparseable_creation_times
 from auditlake.plans.loads import audit_rows
-from auditlake.schema import ACTIVITY_DATE, EVENT_ID
+from auditlake.schema import ACTIVITY_DATE, EVENT_FIELDS, EVENT_ID
 from auditlake.session import new_work_path
 from auditlake.sources.audit_store import (
     append_audit_table, create_audit_table, scan_audit_table,
@@ -68,12 +76,9 @@ SESSION_SCHEMA = T.StructType([
 
 # Sessions are recomputed per bucket of users touched by a batch.
 SESSION_USER_BUCKETS = 64
-# Event keys are stored in this many hash buckets.
-KEY_BUCKETS = 64
-KEY_BUCKET = "key_bucket"
-KEY_SCHEMA = T.StructType([
-    T.StructField(EVENT_KEY, T.StringType(), True),
-    T.StructField(KEY_BUCKET, T.IntegerType(), True)])
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def user_bucket(user: str = "user"):
@@ -109,15 +114,46 @@ def _values_in(col: str, values: list):
     return cond | F.col(col).isNull() if None in values else cond
 
 
-def keyed_first_deliveries(records: DataFrame) -> DataFrame:
-    """First deliveries of a batch with an event key, its bucket and the UTC event day."""
-    events = first_deliveries(records)
-    content = F.to_json(F.struct(*[F.col(c) for c in events.columns
+def event_key(records: DataFrame):
+    """Event identity: Id, or a hash of the whole content for records without one."""
+    content = F.to_json(F.struct(*[F.col(c) for c in records.columns
                                    if c not in ("page_id", "landed_at")]))
-    key = F.coalesce(F.col("Id"), F.sha2(content, 256))
+    return F.coalesce(F.col("Id"), F.sha2(content, 256))
+
+
+def _copy_order(records: DataFrame):
+    """Earliest landing first, then smallest page id, then field values with
+    non-NULL values first: the same order as the batch event set."""
+    parts = [F.col("landed_at"), F.col("page_id")]
+    for c in EVENT_FIELDS:
+        if c in records.columns:
+            parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Streaming: each event once, as its earliest delivered copy, with its event
+    key and UTC event day. Rows of a batch come out one trigger later."""
+    columns = stream.columns
+    best = (
+        stream.withColumn(EVENT_KEY, event_key(stream))
+        .withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", "0 seconds")
+        .groupBy(EVENT_KEY, "_arrival")
+        .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), _copy_order(stream)).alias("_first"))
+    )
+    return (
+        best.dropDuplicates([EVENT_KEY])
+        .select(EVENT_KEY, *[F.col(f"_first.{c}").alias(c) for c in columns])
+        .withColumn(EVENT_DAY, utc_date(parse_event_time("CreationTime")))
+    )
+
+
+def first_arrivals_batch(records: DataFrame) -> DataFrame:
+    """The batch equivalent of ``first_arrivals`` over a whole table."""
+    events = first_deliveries(records)
     return (
-        events.withColumn(EVENT_KEY, key)
-        .withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int"))
+        events.withColumn(EVENT_KEY, event_key(records))
         .withColumn(EVENT_DAY, utc_date(parse_event_time("CreationTime")))
     )
 
@@ -131,45 +167,49 @@ def _append_unseen(rows: DataFrame, path: str, schema: T.StructType, partition:
     parts = [r[0] for r in rows.select(partition).distinct().collect()]
     if not parts:
         return
-    stored = spark.read.schema(schema).parquet(path).where(_values_in(partition, parts))
-    unseen = rows.join(stored.select(*key), key, "left_anti")
+    stored = (spark.read.schema(schema).parquet(path).where(_values_in(partition, parts))
+              .select(*[F.col(k).alias(f"_stored_{k}") for k in key]))
+    same = F.lit(True)
+    for k in key:
+        same = same & rows[k].eqNullSafe(stored[f"_stored_{k}"])
+    unseen = rows.join(stored, same, "left_anti")
     (unseen.select(*[f.name for f in schema.fields]).hint("rebalance", partition)
      .write.mode("append").partitionBy(partition).parquet(path))
 
 
-def store_first_arrivals(batch: DataFrame, keys_path: str, events_path: str,
-                         staging_path: str) -> DataFrame:
-    """Record the first arrival of each event in a batch and return those rows.
+def store_first_arrivals(batch: DataFrame, events_path: str, staging_path: str) -> DataFrame:
+    """Stage a batch of first arrivals under its batch id and append them to the
+    event table (partitioned by event day); return the staged rows.
 
-    Events are recognised by key in a key store partitioned by key bucket, so a
-    copy that arrives weeks later, even with different field values, is known.
-    The batch's unseen events are staged under the batch id, then appended to
-    the event table (partitioned by event day) and to the key store. A replayed
-    batch reuses its committed staging, and each later step only adds what is
-    missing, so a failure at any point is completed on replay without adding
-    anything twice and without losing the batch's new events for the tables
-    derived from them.
+    The batch is computed once, by the staging write; a replayed batch reuses
+    its committed staging, and the append skips events already stored.
     """
     spark = batch.sparkSession
     if not _committed(spark, staging_path):
-        keyed = keyed_first_deliveries(batch)
-        # One value per touched bucket: at most KEY_BUCKETS.
-        buckets = [r[0] for r in keyed.select(KEY_BUCKET).distinct().collect()]
-        seen = spark.read.schema(KEY_SCHEMA).parquet(keys_path).where(
-            F.col(KEY_BUCKET).isin(buckets))
-        new = keyed.join(seen, [KEY_BUCKET, EVENT_KEY], "left_anti")
-        new.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+        batch.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.schema(batch.schema).parquet(staging_path)
     _append_unseen(staged, events_path, STORE_SCHEMA, EVENT_DAY, [EVENT_DAY, EVENT_KEY])
-    _append_unseen(staged, keys_path, KEY_SCHEMA, KEY_BUCKET, [KEY_BUCKET, EVENT_KEY])
     return staged
 
 
-def _ensure_stores(spark: SparkSession, root: str) -> tuple[str, str]:
-    keys_path, events_path = f"{root}/event_keys", f"{root}/events"
-    _ensure(spark, keys_path, KEY_SCHEMA, KEY_BUCKET)
+def _ensure_store(spark: SparkSession, root: str) -> str:
+    events_path = f"{root}/events"
     _ensure(spark, events_path, STORE_SCHEMA, EVENT_DAY)
-    return keys_path, events_path
+    return events_path
+
+
+def _start(spark: SparkSession, landing_path: str, records_schema: T.StructType, handle,
+           checkpoint_path: str, available_now: bool,
+           max_files_per_trigger: int | None) -> StreamingQuery:
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        # Event keys stay in state for good: keep them on disk, not in memory.
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    stream = first_arrivals(landing_stream(spark, landing_path, records_schema,
+                                           max_files_per_trigger))
+    writer = (stream.writeStream.outputMode("append").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 # --- streaming_event_dedup --------------------------------------------------
@@ -179,16 +219,13 @@ def start_event_dedup(spark: SparkSession, landing_path: str, store_path: str,
                       available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit each event once, its first copy to arrive, into the event store."""
-    keys_path, events_path = _ensure_stores(spark, store_path)
+    events_path = _ensure_store(spark, store_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_first_arrivals(batch, keys_path, events_path,
-                             f"{store_path}/_staging/batch={batch_id}")
+        store_first_arrivals(batch, events_path, f"{store_path}/_staging/batch={batch_id}")
 
-    writer = (landing_stream(spark, landing_path, records_schema, max_files_per_trigger)
-              .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(spark, landing_path, records_schema, handle, checkpoint_path, available_now,
+                  max_files_per_trigger)
 
 
 def read_event_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -207,12 +244,11 @@ def start_hourly_counts(spark: SparkSession, landing_path: str, store_path: str,
     touched from the store and overwrites those days' partitions of the counts
     table: late records update their own hour, repeats never count twice.
     """
-    keys_path, events_path = _ensure_stores(spark, store_path)
+    events_path = _ensure_store(spark, store_path)
     _ensure(spark, counts_path, HOURLY_SCHEMA, EVENT_DAY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store_first_arrivals(batch, keys_path, events_path,
-                                   f"{store_path}/_staging/batch={batch_id}")
+        new = store_first_arrivals(batch, events_path, f"{store_path}/_staging/batch={batch_id}")
         # One value per event day of the new events: bounded by the calendar.
         days = [r[0] for r in new.select(EVENT_DAY).distinct().collect() if r[0] is not None]
         if not days:
@@ -229,10 +265,8 @@ def start_hourly_counts(spark: SparkSession, landing_path: str, store_path: str,
         (spark.read.schema(HOURLY_SCHEMA).parquet(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DAY).parquet(counts_path))
 
-    writer = (landing_stream(spark, landing_path, records_schema, max_files_per_trigger)
-              .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(spark, landing_path, records_schema, handle, checkpoint_path, available_now,
+                  max_files_per_trigger)
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -303,13 +337,12 @@ def start_user_sessions(spark: SparkSession, landing_path: str, store_path: str,
     partitioned by user bucket, and each batch merges them into the stored
     sessions (see ``update_sessions``).
     """
-    keys_path, events_path = _ensure_stores(spark, store_path)
+    events_path = _ensure_store(spark, store_path)
     _ensure(spark, session_events_path, SESSION_EVENT_SCHEMA, USER_BUCKET)
     _ensure(spark, sessions_path, SESSION_SCHEMA, USER_BUCKET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store_first_arrivals(batch, keys_path, events_path,
-                                   f"{store_path}/_staging/batch={batch_id}")
+        new = store_first_arrivals(batch, events_path, f"{store_path}/_staging/batch={batch_id}")
         people = (
             new.withColumn("user", normalize_user("UserId"))
             .withColumn("event_time", parse_event_time("CreationTime"))
@@ -320,10 +353,8 @@ def start_user_sessions(spark: SparkSession, landing_path: str, store_path: str,
         update_sessions(people, session_events_path, sessions_path,
                         f"{sessions_path}/_staging/batch={batch_id}")
 
-    writer = (landing_stream(spark, landing_path, records_schema, max_files_per_trigger)
-              .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(spark, landing_path, records_schema, handle, checkpoint_path, available_now,
+                  max_files_per_trigger)
 
 
 def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
@@ -346,7 +377,7 @@ def start_incremental_audit_load(spark: SparkSession, landing_path: str, dataset
     yet stored in their own day's partition, however late they arrive.
     """
     create_audit_table(spark, table_path)
-    keys_path, events_path = _ensure_stores(spark, f"{work_path}/store")
+    events_path = _ensure_store(spark, f"{work_path}/store")
     ds_path, cap_path = f"{work_path}/datasets_at_start", f"{work_path}/capacities_at_start"
     unique_latest(datasets).write.mode("overwrite").parquet(ds_path)
     unique_latest(capacities).write.mode("overwrite").parquet(cap_path)
@@ -355,9 +386,9 @@ def start_incremental_audit_load(spark: SparkSession, landing_path: str, dataset
     def handle(batch: DataFrame, batch_id: int) -> None:
         (unparseable_creation_times(batch).write.mode("overwrite")
          .parquet(f"{work_path}/quarantine/batch={batch_id}"))
-        new = store_first_arrivals(batch, keys_path, events_path,
+        new = store_first_arrivals(batch, events_path,
                                    f"{work_path}/store/_staging/batch={batch_id}")
-        rows = audit_rows(new.select(*batch.columns), ds, cap)
+        rows = audit_rows(new.select(*records_schema.fieldNames()), ds, cap)
         # One row per event day in the batch: bounded by the calendar.
         days = [r[0] for r in rows.select(ACTIVITY_DATE).distinct().collect()]
         if not days:
@@ -367,10 +398,8 @@ def start_incremental_audit_load(spark: SparkSession, landing_path: str, dataset
                         "left_anti")
         append_audit_table(new, table_path)
 
-    writer = (landing_stream(spark, landing_path, records_schema, max_files_per_trigger)
-              .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(spark, landing_path, records_schema, handle, checkpoint_path, available_now,
+                  max_files_per_trigger)
 
 
 # --- jobs over a source folder ----------------------------------------------

@@ -59,13 +59,14 @@ def test_event_dedup_survives_restart(spark, landed, tmp_path):
 def test_replayed_batch_adds_nothing(spark, landed, tmp_path):
     records, _, _ = landed
     store = str(tmp_path / "store")
-    keys, events = st._ensure_stores(spark, store)
-    first = st.store_first_arrivals(records, keys, events, f"{store}/_staging/1").count()
+    events = st._ensure_store(spark, store)
+    firsts = st.first_arrivals_batch(records)
+    staged = st.store_first_arrivals(firsts, events, f"{store}/_staging/1").count()
     n = st.read_event_store(spark, store).count()
-    assert n == first > 0
-    # Replaying the same batch after it completed, or after a failure between
-    # its steps, adds nothing.
-    assert st.store_first_arrivals(records, keys, events, f"{store}/_staging/1b").count() == 0
+    assert n == staged > 0
+    # Replaying the batch, with its staging committed or not, adds nothing.
+    st.store_first_arrivals(firsts, events, f"{store}/_staging/1")
+    st.store_first_arrivals(firsts, events, f"{store}/_staging/1b")
     assert st.read_event_store(spark, store).count() == n
 
 
