@@ -56,16 +56,17 @@ def event_id(events: DataFrame) -> Column:
 
 
 def audit_rows(records: DataFrame, datasets: DataFrame, capacities: DataFrame | None,
-               days=None) -> DataFrame:
+               days=None, deduplicated: bool = False) -> DataFrame:
     """Enriched audit rows of the chosen UTC days (all by default): the 27 text
     columns, EventId and activity_date. Records with unreadable times are left out.
 
     Dimension rows come from the latest snapshot; ids listed twice there give
     NULLs rather than extra rows. ``capacities=None`` leaves the capacity columns
-    NULL, as the old notebook did.
+    NULL, as the old notebook did. ``deduplicated=True`` skips picking first
+    deliveries, for input that already holds one row per event.
     """
     events = (
-        first_deliveries(records)
+        (records if deduplicated else first_deliveries(records))
         .withColumn("_event_time", parse_event_time("CreationTime"))
         .where(F.col("_event_time").isNotNull())
         .withColumn(ACTIVITY_DATE, utc_date("_event_time"))

@@ -177,9 +177,11 @@ def _append_unseen(rows: DataFrame, path: str, schema: T.StructType, partition:
      .write.mode("append").partitionBy(partition).parquet(path))
 
 
-def store_first_arrivals(batch: DataFrame, events_path: str, staging_path: str) -> DataFrame:
-    """Stage a batch of first arrivals under its batch id and append them to the
-    event table (partitioned by event day); return the staged rows.
+def store_first_arrivals(batch: DataFrame, events_path: str | None,
+                         staging_path: str) -> DataFrame:
+    """Stage a batch of first arrivals under its batch id and, when
+    ``events_path`` is given, append them to the event table (partitioned by
+    event day); return the staged rows.
 
     The batch is computed once, by the staging write; a replayed batch reuses
     its committed staging, and the append skips events already stored.
@@ -188,7 +190,8 @@ def store_first_arrivals(batch: DataFrame, events_path: str, staging_path: str)
     if not _committed(spark, staging_path):
         batch.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.schema(batch.schema).parquet(staging_path)
-    _append_unseen(staged, events_path, STORE_SCHEMA, EVENT_DAY, [EVENT_DAY, EVENT_KEY])
+    if events_path is not None:
+        _append_unseen(staged, events_path, STORE_SCHEMA, EVENT_DAY, [EVENT_DAY, EVENT_KEY])
     return staged
 
 
@@ -337,12 +340,11 @@ def start_user_sessions(spark: SparkSession, landing_path: str, store_path: str,
     partitioned by user bucket, and each batch merges them into the stored
     sessions (see ``update_sessions``).
     """
-    events_path = _ensure_store(spark, store_path)
     _ensure(spark, session_events_path, SESSION_EVENT_SCHEMA, USER_BUCKET)
     _ensure(spark, sessions_path, SESSION_SCHEMA, USER_BUCKET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store_first_arrivals(batch, events_path, f"{store_path}/_staging/batch={batch_id}")
+        new = store_first_arrivals(batch, None, f"{store_path}/_staging/batch={batch_id}")
         people = (
             new.withColumn("user", normalize_user("UserId"))
             .withColumn("event_time", parse_event_time("CreationTime"))
@@ -377,18 +379,16 @@ def start_incremental_audit_load(spark: SparkSession, landing_path: str, dataset
     yet stored in their own day's partition, however late they arrive.
     """
     create_audit_table(spark, table_path)
-    events_path = _ensure_store(spark, f"{work_path}/store")
     ds_path, cap_path = f"{work_path}/datasets_at_start", f"{work_path}/capacities_at_start"
     unique_latest(datasets).write.mode("overwrite").parquet(ds_path)
     unique_latest(capacities).write.mode("overwrite").parquet(cap_path)
     ds, cap = spark.read.parquet(ds_path), spark.read.parquet(cap_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (unparseable_creation_times(batch).write.mode("overwrite")
+        new = store_first_arrivals(batch, None, f"{work_path}/_staging/batch={batch_id}")
+        (unparseable_creation_times(new).write.mode("overwrite")
          .parquet(f"{work_path}/quarantine/batch={batch_id}"))
-        new = store_first_arrivals(batch, events_path,
-                                   f"{work_path}/store/_staging/batch={batch_id}")
-        rows = audit_rows(new.select(*records_schema.fieldNames()), ds, cap)
+        rows = audit_rows(new.select(*records_schema.fieldNames()), ds, cap, deduplicated=True)
         # One row per event day in the batch: bounded by the calendar.
         days = [r[0] for r in rows.select(ACTIVITY_DATE).distinct().collect()]
         if not days:
