@@ -32,7 +32,7 @@ from auditlake.operators.events import first_deliveries
 from auditlake.operators.events import CLEAN_EVENTS_SQL, FIRST_DELIVERIES_SQL
 from auditlake.plans.behaviour import SESSION_GAP_SECONDS, USER_SESSIONS_SQL, sessions_from_events
 from auditlake.plans.feed_quality import unparseable_creation_times
-from auditlake.plans.loads import audit_rows
+from auditlake.plans.loads import audit_rows, event_id
 from auditlake.schema import ACTIVITY_DATE, EVENT_FIELDS, EVENT_ID
 from auditlake.session import new_work_path
 from auditlake.sources.audit_store import (
@@ -114,13 +114,6 @@ def _values_in(col: str, values: list):
     return cond | F.col(col).isNull() if None in values else cond
 
 
-def event_key(records: DataFrame):
-    """Event identity: Id, or a hash of the whole content for records without one."""
-    content = F.to_json(F.struct(*[F.col(c) for c in records.columns
-                                   if c not in ("page_id", "landed_at")]))
-    return F.coalesce(F.col("Id"), F.sha2(content, 256))
-
-
 def _copy_order(records: DataFrame):
     """Earliest landing first, then smallest page id, then field values with
     non-NULL values first: the same order as the batch event set."""
@@ -136,7 +129,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     key and UTC event day. Rows of a batch come out one trigger later."""
     columns = stream.columns
     best = (
-        stream.withColumn(EVENT_KEY, event_key(stream))
+        stream.withColumn(EVENT_KEY, event_id(stream))
         .withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", "0 seconds")
         .groupBy(EVENT_KEY, "_arrival")
@@ -153,7 +146,7 @@ def first_arrivals_batch(records: DataFrame) -> DataFrame:
     """The batch equivalent of ``first_arrivals`` over a whole table."""
     events = first_deliveries(records)
     return (
-        events.withColumn(EVENT_KEY, event_key(records))
+        events.withColumn(EVENT_KEY, event_id(records))
         .withColumn(EVENT_DAY, utc_date(parse_event_time("CreationTime")))
     )
 
