@@ -143,3 +143,15 @@ def test_commit_marker_check(spark, tmp_path):
     assert not _committed(spark, str(tmp_path / "nothing"))
     spark.range(3).write.parquet(str(tmp_path / "done"))
     assert _committed(spark, str(tmp_path / "done"))
+
+
+def test_feed_token_never_leaves_the_configured_host():
+    import pytest
+
+    from auditlake.sources.feed_source import FeedReader
+
+    reader = FeedReader({"baseUri": BASE, "start": "2024-01-15T00:00:00",
+                         "end": "2024-01-17T00:00:00", "token": "made-up-token"})
+    assert len(reader.partitions()) == 2
+    with pytest.raises(ValueError, match="leaves the configured host"):
+        reader._fetch("https://elsewhere.example.net/next")
