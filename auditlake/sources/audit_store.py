@@ -1,7 +1,7 @@
 """The day-partitioned audit table and the relational export.
 
 The stored table is a Parquet dataset partitioned by ``activity_date``: the 27
-text columns of the audit contract, then ``EventId`` and the partition column.
+text columns of the audit table, then ``EventId`` and the partition column.
 Reads name the schema, so an empty table reads as an empty typed frame, and
 filters on ``activity_date`` prune whole folders.
 """
