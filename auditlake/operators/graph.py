@@ -2,8 +2,12 @@
 
 Nodes of the first kind (e.g. users) take the least first-kind node reachable
 from them as their component label. Each round moves labels across the edges in
-both directions with a join and a min-aggregation, and stops when no label
-changes. Labels are checkpointed every round to keep the plan short.
+both directions with a join and a min-aggregation, then lets every node take the
+label of its label (a shortcut that halves long chains), and stops when no label
+changes. Labels only decrease and always name a node of the same component, so
+the fixed point is the least node of each component; with the shortcut the
+number of rounds grows with the logarithm of the longest chain. Labels are
+checkpointed every round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -29,10 +33,18 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
             edges.join(labels, left)
             .groupBy(right).agg(F.min("component").alias("component"))
         )
-        new_labels = (
+        hop = (
             edges.join(right_labels, right)
             .groupBy(left).agg(F.min("component").alias("component"))
         )
+        if checkpoint:
+            hop = hop.checkpoint()
+        label_of_label = hop.select(F.col(left).alias("_target"),
+                                    F.col("component").alias("_further"))
+        new_labels = (
+            hop.join(label_of_label, F.col("component") == F.col("_target"), "left")
+            .select(left, F.least("component", "_further").alias("component"))
+        )
         if checkpoint:
             new_labels = new_labels.checkpoint()
         changed = (

@@ -122,3 +122,14 @@ def test_sessions_of_a_hot_user_spanning_many_buckets(spark):
            for r in b.user_sessions(_events(spark, rows)).collect()}
     assert got == _brute_sessions(rows)
     assert ("svc@x", base, base + dt.timedelta(minutes=2870), 288, 7) in got
+
+
+def test_components_of_a_long_chain_and_separate_groups(spark):
+    from auditlake.operators.graph import bipartite_components
+
+    # Made-up collaboration graph: a chain u00-w0-u01-w1-...-u29 and a pair.
+    edges = [(f"u{i:02d}", f"w{i}") for i in range(29)] + \
+            [(f"u{i + 1:02d}", f"w{i}") for i in range(29)] + [("x1", "wx"), ("x2", "wx")]
+    df = spark.createDataFrame(edges, "user string, ws string")
+    got = {r.user: r.component for r in bipartite_components(df, "user", "ws").collect()}
+    assert got == {**{f"u{i:02d}": "u00" for i in range(30)}, "x1": "x1", "x2": "x1"}
