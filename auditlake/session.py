@@ -2,8 +2,8 @@
 
 Jobs that store tables (loads, cleanups, streams, checkpoints) write below the
 folder named by ``spark.checkpoint.dir``, which a cluster points at shared storage.
-Only when a session has no such setting (as in a local test run) does the package
-choose one, under the session's warehouse folder.
+Spark reads that setting when a session starts, so it has to be given then: in the
+cluster's configuration, or as the ``work_dir`` of ``build_session``.
 """
 
 from __future__ import annotations
@@ -31,27 +31,32 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "auditlake", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  conf: dict[str, str] | None = None,
+                  work_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``work_dir`` becomes ``spark.checkpoint.dir``, the folder for checkpoints and
+    stored tables. Leave it out where the cluster's configuration names one.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(conf or {})}
+    if work_dir:
+        settings[CHECKPOINT_DIR_CONF] = work_dir
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored tables.
-
-    Read from ``spark.checkpoint.dir``; when the session has none, one is set below
-    the warehouse folder and used for ``DataFrame.checkpoint`` as well.
-    """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    """The shared folder for checkpoints and stored tables, from ``spark.checkpoint.dir``."""
+    root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF) or spark.conf.get(
+        CHECKPOINT_DIR_CONF, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_auditlake_checkpoints"
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+        raise ValueError(
+            f"this job stores intermediate tables: start the session with {CHECKPOINT_DIR_CONF} "
+            "set to a folder that all executors share, or pass work_dir to build_session")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
