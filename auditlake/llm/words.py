@@ -110,13 +110,14 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return data, bounds - bounds[0]
 
 
-def chunks(column, lower: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
+def chunks(column, lower: bool = False, chunk_bytes: int = CHUNK_BYTES,
+           chunk_rows: int = 4096) -> Iterator[tuple[int, int, Words]]:
     """(from row, to row, words) for runs of rows of about ``chunk_bytes``; texts stay whole."""
     data, bounds = texts_of(column)
     rows, at = len(bounds) - 1, 0
     while at < rows:
         to = int(np.searchsorted(bounds, bounds[at] + chunk_bytes, "right")) - 1
-        to = min(max(to, at + 1), rows)
+        to = min(max(to, at + 1), at + chunk_rows, rows)
         yield at, to, Words(data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at], lower)
         at = to
 
