@@ -12,26 +12,34 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm.words import Words, chunks, find
 from auditlake.sources.tables import read_table
 
-RANK = 96
-COSINE = 0.5
+RANK = 128
+COSINE = 0.6
 COVERAGE = 0.6
 ANSWER_COVERAGE = 0.5
+# Words that every item keeps for the search, its rarest ones.
+LEAST_TERMS = 6
 # The benchmark goes to every task: its texts may take this much at most.
 MOST_BYTES = 64 << 20
 # Windows are as long as the items they are compared with, in steps of a quarter.
 SCALES = (8, 16, 32, 64, 128, 256)
 
 
+def _lower_chunks(texts):
+    """Chunks of words in lower case, of any script."""
+    return chunks(pc.utf8_lower(texts))
+
+
 def _vocabulary(items: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """All distinct words of the items, and each item's words as places among them."""
     rows = [words.hash[words.first[i]:words.first[i + 1]]
-            for _, _, words in chunks(pa.array(items, pa.string()), lower=True) for i in range(len(words.count))]
+            for _, _, words in _lower_chunks(pa.array(items, pa.string())) for i in range(len(words.count))]
     terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *rows]))
     return terms, [np.searchsorted(terms, row) for row in rows]
 
@@ -42,7 +50,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray
         total, rows = np.zeros(len(terms) + 1, np.int64), 0
         for batch in batches:
             rows += len(batch)
-            for _, _, words in chunks(batch.column("text"), lower=True):
+            for _, _, words in _lower_chunks(batch.column("text")):
                 word, term = find(words.hash, terms)
                 seen = np.unique(words.text[word] * len(terms) + term) % max(len(terms), 1)
                 total[:-1] += np.bincount(seen, minlength=len(terms))
@@ -90,8 +98,8 @@ def latent_terms(spark: SparkSession, rows: list[np.ndarray], weight: np.ndarray
 class Index:
     """Benchmark items in latent space, grouped by length, with their words for the final check."""
 
-    def __init__(self, terms, idf, latent, rows, answers):
-        self.terms, self.rows, self.answers = terms, rows, answers
+    def __init__(self, terms: np.ndarray, idf: np.ndarray, latent: np.ndarray, rows: list[np.ndarray]):
+        self.terms, self.rows = terms, rows
         self.weighted = (latent * idf[:, None]).astype(np.float32)
         self.rare = idf > 0
         vectors = np.stack([self.weighted[row].sum(0) for row in rows]) if rows else np.zeros((0, latent.shape[1]))
@@ -120,8 +128,8 @@ class Index:
                 np.maximum(place + (word - place) // step * step - back * step, place) for back in range(4)]))
             end = np.minimum(start + size, words.first[words.text[start] + 1])
             low, high = np.searchsorted(word, start), np.searchsorted(word, end)
-            # A quarter of an item's rarer words is the least that can bring a window close.
-            full = high - low >= max(2, size // 8)
+            # A single word is no passage, unless items of this length have no more.
+            full = high - low >= min(2, size // 8)
             start, low, high = start[full], low[full], high[full]
             vectors = sums[high] - sums[low]
             length = np.linalg.norm(vectors, axis=1)
@@ -148,6 +156,25 @@ def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
     return used
 
 
+def passages(starts: list[int], length: int, first: int, last: int) -> list[tuple[int, int]]:
+    """Stretches of a text around close windows, with room on either side; neighbours become one."""
+    out: list[tuple[int, int]] = []
+    for start in sorted(starts):
+        begin, end = max(first, start - length), min(last, start + 2 * length)
+        if out and begin <= out[-1][1]:
+            out[-1] = (out[-1][0], end)
+        else:
+            out.append((begin, end))
+    return out
+
+
+def covered(passage: np.ndarray, item: np.ndarray, answer: np.ndarray) -> tuple[float, float]:
+    """Shares of an item's and its answer's words that the passage has in their order."""
+    used = common_subsequence(passage, item)
+    replied = common_subsequence(passage, answer) if len(answer) else used[len(used) * 3 // 4:]
+    return float(used.mean()), float(replied.mean())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text", answer: str | None = None,
                cosine: float = COSINE, coverage: float = COVERAGE,
@@ -168,34 +195,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         raise ValueError(f"the benchmark has {size} bytes of text, more than {MOST_BYTES}: search it in parts")
     given = asked.distinct().orderBy("item", "text").collect()
     terms, rows = _vocabulary([r["text"] for r in given])
-    _, answers = _vocabulary([r["answer"] or "" for r in given])
-    answer_words = [words.hash for r in given for _, _, words in chunks(pa.array([r["answer"] or ""]), lower=True)]
+    answer_terms, answers = _vocabulary([r["answer"] or "" for r in given])
+    answers = [answer_terms[row] for row in answers]
     ids = np.array([r["item"] if r["item"] is not None else -1 for r in given], np.int64)
     held, n_docs = document_frequencies(docs, terms)
-    # Words that more than one document in twenty holds say nothing about where a text is from.
-    idf = np.where(held * 20 > n_docs, 0.0, np.log((1 + n_docs) / (1 + held)))
-    index = Index(terms, idf, latent_terms(spark, rows, idf), rows, answers)
+    # Words that one document in a hundred holds hardly tell where a text is from. Items
+    # without rarer ones keep those they have.
+    telling = held * 100 <= n_docs
+    for row in rows:
+        telling[row[np.argsort(held[row])[:LEAST_TERMS]]] = True
+    idf = np.where(telling, np.log((2 + n_docs) / (1 + held)), 0.0)
+    index = Index(terms, idf, latent_terms(spark, rows, idf), rows)
 
     def search(batches):
         for batch in batches:
             leaks: dict[str, list] = {"row": [], "item": [], "coverage": [], "answer_coverage": []}
-            for at, _, words in chunks(batch.column("text"), lower=True):
+            for at, _, words in _lower_chunks(batch.column("text")):
                 for (row, i), starts in index.candidates(words, cosine).items():
                     wanted = terms[index.rows[i]]
-                    first, last = int(words.first[row]), int(words.first[row + 1])
                     best = (0.0, 0.0)
-                    # Neighbouring windows are read as one passage, with room on either side.
-                    begin = max(first, starts[0] - len(wanted) // 2)
-                    for start, following in zip(starts, [*starts[1:], None]):
-                        end = min(last, start + 2 * len(wanted) + len(wanted) // 2)
-                        if following is not None and following <= end:
-                            continue
+                    for begin, end in passages(starts, len(wanted), int(words.first[row]), int(words.first[row + 1])):
                         passage = words.hash[begin:end]
-                        used = common_subsequence(passage, wanted)
-                        tail = answer_words[i]
-                        replied = (common_subsequence(passage, tail) if len(tail) else used[-(-3 * len(used) // 4):] if len(used) > 1 else used)
-                        best = max(best, (float(used.mean()), float(replied.mean()) if len(replied) else 1.0))
-                        begin = max(first, (following or 0) - len(wanted) // 2)
+                        # No subsequence is longer than what the two have in common at all.
+                        if np.isin(wanted, passage).mean() >= coverage:
+                            best = max(best, covered(passage, wanted, answers[i]))
                     if best[0] >= coverage and best[1] >= answer_coverage:
                         for name, value in zip(leaks, (row + at, int(ids[i]), *best)):
                             leaks[name].append(value)
