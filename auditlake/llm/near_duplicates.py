@@ -6,12 +6,13 @@ sizes. Sets are compared within bands of similar size. A band divides the domain
 5-grams into parts; a set's signatures are its contents in single parts. Two similar sets
 agree on all but ``d`` parts, so any ``d + 1`` non-empty parts of one hold a part on which
 both agree. If every set takes its first ``d + 1`` signatures in one order that all sets
-share, two similar sets always have a signature in common. Taking signatures made up of
-common 5-grams last keeps sets apart that share no more than a popular passage.
+share, two similar sets always have a signature in common. Signatures made up of common
+5-grams come last. If two sets first agree there, everything before it differs, and that
+alone is mostly too much for sets that share no more than a popular passage.
 
 Sets that share a signature are compared on their whole texts. Equal sets are merged
-first and a large group of similar sets is tied to one of its members, so copies are not
-paired with each other; only sets that are still unconnected then meet the others.
+first, and members of a large group first meet a few others each, which mostly connects
+them all; only sets that are still apart then meet everyone outside their own component.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm.packed import block_count, pack, split_by_owner, unpack
@@ -31,15 +32,19 @@ from auditlake.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-# Groups up to this size are paired directly; larger ones are tied to one member first.
+# Groups up to this size are paired directly; members of larger ones first meet a few others.
 CROWD = 16
+CROWD_PARTNERS = 3
 # Most 5-grams that are told to all tasks as common (8 bytes each).
-COMMON = 1 << 17
+COMMON = 1 << 18
+# Up to so many ids are sent to all tasks; more are joined by shuffling.
+MOST_IDS = 2_000_000
 # Sets below this size use every 5-gram as a part of its own.
-SMALL = 128
+SMALL = 512
 # A member of a set is kept as 52 bits of its hash below 12 bits for its text in a chunk.
 BITS = np.uint64(52)
 MEMBER = np.uint64((1 << 52) - 1)
+CELLS = [f"cells_{k}" for k in range(8)]
 
 
 def text_sets(words: Words, size: int = SHINGLE) -> np.ndarray:
@@ -70,6 +75,17 @@ def _per_text(codes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     return size, mix(sums[end] - sums[end - size] + size.astype(np.uint64))
 
 
+def _parities(codes: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, whether an odd number of its members falls into each of 512 cells, as 8 numbers.
+
+    Every member by which two sets differ changes one cell, so sets differ in at least as
+    many members as cells.
+    """
+    cell = (codes >> BITS).astype(np.int64) * 512 + (codes & np.uint64(511)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=texts * 512) & 1).astype(bool)
+    return np.packbits(odd.reshape(texts, 512), axis=1).view(np.int64)
+
+
 def most_different(size: np.ndarray, percent: int) -> np.ndarray:
     """Members by which a set of this size and a similar one can differ at most."""
     return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
@@ -85,7 +101,12 @@ def _members_per_part(percent: int) -> float:
 
 
 def _signatures(codes: np.ndarray, size: np.ndarray, common: np.ndarray, percent: int):
-    """(text, signature) for the sets of a chunk."""
+    """(text, signature, differing) for the sets of a chunk.
+
+    ``differing`` is the least share this set has in the members by which two sets differ
+    whose first common signature this is: one per signature before it, or half of one where
+    both sets may differ in the same part.
+    """
     text = (codes >> BITS).astype(np.int64)
     member = codes & MEMBER
     usual = np.zeros(len(codes), bool)
@@ -113,19 +134,24 @@ def _signatures(codes: np.ndarray, size: np.ndarray, common: np.ndarray, percent
         count = np.bincount(t, minlength=len(size))
         rank = np.arange(len(t)) - (np.cumsum(count) - count)[t]
         chosen = rank < needed[t]
-        yield t[chosen], mix(order[chosen] & np.uint64((1 << 51) - 1))
+        differing = (rank[chosen] // (2 if band else 1)).clip(max=65535).astype(np.uint16)
+        yield t[chosen], mix(order[chosen] & np.uint64((1 << 51) - 1)), differing
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        sizes, hashes, cells = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros((0, 8), np.int64)]
         for at, to, words in chunks(batch.column("text"), lower=True):
-            size, value = _per_text(text_sets(words), to - at)
+            codes = text_sets(words)
+            size, value = _per_text(codes, to - at)
             sizes.append(size)
             hashes.append(value)
+            cells.append(_parities(codes, to - at))
+        cells = np.concatenate(cells)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(np.concatenate(sizes), pa.int64()),
-             pa.array(np.concatenate(hashes).view(np.int64))], ["id", "n_shingles", "set"])
+             pa.array(np.concatenate(hashes).view(np.int64)), *[pa.array(cells[:, k]) for k in range(8)]],
+            ["id", "n_shingles", "set", *CELLS])
 
 
 def common_shingles(docs: DataFrame, most: int = COMMON) -> np.ndarray:
@@ -147,37 +173,52 @@ def common_shingles(docs: DataFrame, most: int = COMMON) -> np.ndarray:
     return np.sort(rows["member"].to_numpy().view(np.uint64))
 
 
-def _groups(signature: np.ndarray, own: np.ndarray, size: np.ndarray, percent: int):
-    """Pairs of sets with a common signature, and the members of groups too large to pair."""
-    order = np.lexsort((own, signature))
-    signature, own, size = signature[order], own[order], size[order]
-    new = np.concatenate(([True], (signature[1:] != signature[:-1]) | (own[1:] != own[:-1])))
-    signature, own, size = signature[new], own[new], size[new]
+def _groups(signature: np.ndarray, own: np.ndarray, size: np.ndarray, differing: np.ndarray, percent: int):
+    """Pairs of sets to compare, and the members (signature, set, differing) of groups too large to pair."""
+    # Each signature has an order of its own, so that neighbours differ from group to group.
+    order = np.lexsort((mix(own.view(np.uint64) ^ signature), signature))
+    new = np.ones(len(order), bool)
+    new[1:] = (signature[order[1:]] != signature[order[:-1]]) | (own[order[1:]] != own[order[:-1]])
+    chosen = order[new]
+    for _ in range(2):
+        # Whoever differs too much even from the closest member has no partner here.
+        found = signature[chosen]
+        start = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+        count = np.diff(np.concatenate((start, [len(found)])))
+        least = np.repeat(np.minimum.reduceat(differing[chosen], start), count)
+        chosen = chosen[(np.repeat(count, count) > 1)
+                        & (differing[chosen].astype(np.int64) + least <= most_different(size[chosen], percent))]
+        if not len(chosen):
+            return np.zeros((2, 0), np.int64), signature[chosen], own[chosen], differing[chosen]
+    signature, own, size = signature[chosen], own[chosen], size[chosen].astype(np.int64)
+    differing = differing[chosen].astype(np.int64)
     start = np.flatnonzero(np.concatenate(([True], signature[1:] != signature[:-1])))
     count = np.diff(np.concatenate((start, [len(signature)])))
-    # Partner k places before, for members of groups that are small, or that begin there.
+    # Members of small groups meet all members before them, those of large groups only a few.
     place = np.arange(len(signature)) - np.repeat(start, count)
     crowded = np.repeat(count > CROWD, count)
-    left, right = [np.flatnonzero(crowded & (place > 0))], []
-    right.append(left[0] - place[left[0]])
+    left, right = [], []
     for back in range(1, CROWD):
-        later = np.flatnonzero(~crowded & (place >= back))
+        later = np.flatnonzero((place >= back) & (~crowded | (back <= CROWD_PARTNERS)))
         left.append(later)
         right.append(later - back)
     left, right = np.concatenate(left), np.concatenate(right)
-    fits = np.minimum(size[left], size[right]) * 100 >= percent * np.maximum(size[left], size[right])
-    pairs = np.unique(np.stack([own[right[fits]], own[left[fits]]]), axis=1)
-    return pairs, signature[crowded], own[crowded]
+    fits = ((np.minimum(size[left], size[right]) * 100 >= percent * np.maximum(size[left], size[right]))
+            & (differing[left] + differing[right] <= (size[left] + size[right]) * (100 - percent) // (100 + percent)))
+    left, right = own[left[fits]], own[right[fits]]
+    pairs = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)]), axis=1)
+    return pairs, signature[crowded], own[crowded], differing[crowded]
 
 
 def candidates(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(a, b, crowd): pairs of sets to compare; where ``crowd``, set b is in large group a."""
+    """(a, b, differing): pairs of sets to compare; with ``differing``, set b is in large group a."""
     owners = block_count(docs, "text")
 
     def state(batches):
         seen: set[int] = set()
         for batch in batches:
-            signature, own, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+            signature, own, ranks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)]
+            sets, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for at, to, words in chunks(batch.column("text"), lower=True):
                 codes = text_sets(words)
                 size, value = _per_text(codes, to - at)
@@ -189,28 +230,38 @@ def candidates(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
                 seen.update(value[new].tolist())
                 size = np.where(new, size, 0)
                 codes = codes[new[(codes >> BITS).astype(np.int64)]]
-                for text, s in _signatures(codes, size, common, percent):
+                for text, s, differing in _signatures(codes, size, common, percent):
                     signature.append(s)
-                    own.append(value[text])
-                    sizes.append(size[text].astype(np.int32))
-            signature, own, sizes = map(np.concatenate, (signature, own, sizes))
-            parts = list(split_by_owner(signature, owners))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([o for o, _ in parts], pa.int32()),
-                 *[pa.array([pack(x[p]) for _, p in parts], pa.binary()) for x in (signature, own, sizes)]],
-                ["owner", "signatures", "sets", "sizes"])
+                    own.append(text + sum(map(len, sets)))
+                    ranks.append(differing)
+                sets.append(value)
+                sizes.append(size.astype(np.int32))
+            signature, own, ranks, sets, sizes = map(np.concatenate, (signature, own, ranks, sets, sizes))
+            rows: dict[str, list] = {c: [] for c in ("owner", "signatures", "ranks", "members", "sets", "sizes")}
+            for owner, part in split_by_owner(signature, owners):
+                # Sets are listed once per row; signatures refer to them.
+                used, member = np.unique(own[part], return_inverse=True)
+                rows["owner"].append(owner)
+                for name, values in (("signatures", signature[part]), ("ranks", ranks[part]),
+                                     ("members", member.astype(np.uint32)), ("sets", sets[used]), ("sizes", sizes[used])):
+                    rows[name].append(pack(values))
+            yield pa.RecordBatch.from_pydict(rows, pa.schema(
+                [("owner", pa.int32()), *[(c, pa.binary()) for c in list(rows)[1:]]]))
 
     def meet(table: pa.Table) -> pa.Table:
-        pairs, group, member = _groups(
-            *(np.concatenate(unpack(table[c], kind)) for c, kind in
-              (("signatures", np.uint64), ("sets", np.int64), ("sizes", np.int32))), percent)
-        return pa.table({"a": np.concatenate((pairs[0], group.view(np.int64))),
-                         "b": np.concatenate((pairs[1], member)),
-                         "crowd": np.arange(pairs.shape[1] + len(group)) >= pairs.shape[1]})
+        members = unpack(table["members"], np.uint32)
+        own, size = (np.concatenate([x[m] for x, m in zip(unpack(table[c], kind), members)])
+                     for c, kind in (("sets", np.int64), ("sizes", np.int32)))
+        pairs, group, member, differing = _groups(
+            np.concatenate(unpack(table["signatures"], np.uint64)), own, size,
+            np.concatenate(unpack(table["ranks"], np.uint16)), percent)
+        return pa.table({
+            "a": np.concatenate((pairs[0], group.view(np.int64))), "b": np.concatenate((pairs[1], member)),
+            "differing": pa.chunked_array([pa.nulls(pairs.shape[1], pa.int32()), pa.array(differing.astype(np.int32))])})
 
     return (docs.select("text")
-            .mapInArrow(state, "owner int, signatures binary, sets binary, sizes binary")
-            .groupBy("owner").applyInArrow(meet, "a long, b long, crowd boolean"))
+            .mapInArrow(state, "owner int, signatures binary, ranks binary, members binary, sets binary, sizes binary")
+            .groupBy("owner").applyInArrow(meet, "a long, b long, differing int"))
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -232,13 +283,21 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             keep = pa.array(np.concatenate([np.zeros(0, bool), *linked]))
             yield batch.select(["a", "b"]).filter(keep)
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.join(needed, "id", "left_semi")
+    needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("id").checkpoint()
+    texts = docs.join(F.broadcast(needed) if needed.count() <= MOST_IDS else needed, "id", "left_semi")
     return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and cells leave it open that two sets are similar enough."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    differ = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in CELLS), F.lit(0))
+    return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+            & ((100 + percent) * differ <= (100 - percent) * (size_a + size_b)))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """(id, component) for every linked id, the component named by its least id."""
     hubs = links.select(F.col("a").alias("id"), F.col("a").alias("hub"))
@@ -260,25 +319,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
-    members = docs.mapInArrow(_set_rows, "id long, n_shingles long, set long").checkpoint()
+    members = docs.mapInArrow(_set_rows, "id long, n_shingles long, set long, "
+                              + ", ".join(f"{c} long" for c in CELLS)).checkpoint()
     sets = members.where("n_shingles > 0").groupBy("set").agg(
-        F.min("id").alias("first"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
+        F.min("id").alias("first"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"),
+        *[F.max(c).alias(c) for c in CELLS])
     found = candidates(docs, common_shingles(docs), percent).checkpoint()
 
     def named(pairs: DataFrame) -> DataFrame:
         """Sets by the first id that has them, the lesser one as a."""
-        a, b = (sets.select(F.col("set").alias(c), F.col("first").alias(f"{c}_id")) for c in "ab")
-        return (pairs.join(a, "a").join(b, "b")
-                .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct())
+        return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.set"))
+                .join(sets.alias("y"), F.col("b") == F.col("y.set")).where(_may_link("x", "y", percent))
+                .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b")).distinct())
 
-    links = similar_pairs(docs, named(found.where("not crowd").select("a", "b").distinct()), percent).checkpoint()
+    links = similar_pairs(docs, named(found.where("differing is null").select("a", "b").distinct()), percent).checkpoint()
     labels = _components(links)
-    crowds = found.where("crowd").select(F.col("a").alias("signature"), F.col("b").alias("set"))
+    crowds = found.where("differing is not null").select(
+        F.col("a").alias("signature"), F.col("b").alias("set"), "differing")
     if not crowds.isEmpty():
         # Most of a crowd is one component by now. Whoever is not meets everyone outside its own.
-        placed = (crowds.join(sets.select("set", "first", "size"), "set")
+        placed = (crowds.join(sets.drop("copies"), "set")
                   .join(labels.select(F.col("id").alias("first"), "component"), "first", "left")
-                  .select("signature", "first", "size", F.coalesce("component", "first").alias("component"))
+                  .select("signature", "first", "size", "differing", *CELLS,
+                          F.coalesce("component", "first").alias("component"))
                   .checkpoint())
         largest = (placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
                    .groupBy("signature").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
@@ -286,7 +349,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         apart = placed.join(largest, "signature")
         more = (apart.where("component != main").alias("x").join(apart.alias("y"), "signature")
                 .where((F.col("x.component") != F.col("y.component"))
-                       & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
+                       & _may_link("x", "y", percent)
+                       & ((100 + percent) * (F.col("x.differing") + F.col("y.differing"))
+                          <= (100 - percent) * (F.col("x.size") + F.col("y.size"))))
                 .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b"))
                 .distinct().join(links, ["a", "b"], "left_anti").checkpoint())
         if not more.isEmpty():
