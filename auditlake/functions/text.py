@@ -30,7 +30,7 @@ def octet_length(value: str | Column) -> Column:
 
 def is_legacy_number(value: str | Column) -> Column:
     """True for digits followed by '.0', the old spelling of an integer."""
-    return _col(value).rlike(r"^[0-9]+\.0$")
+    return _col(value).rlike(r"^[0-9]+\.0\z")
 
 
 def normalize_legacy_value(value: str | Column, numeric: bool = False) -> Column:
@@ -45,7 +45,7 @@ def normalize_legacy_value(value: str | Column, numeric: bool = False) -> Column
     for old, new in LEGACY_BOOLEAN_SPELLINGS.items():
         out = out.when(c == F.lit(old), F.lit(new))
     if numeric:
-        out = out.when(is_legacy_number(c), F.regexp_replace(c, r"\.0$", ""))
+        out = out.when(is_legacy_number(c), F.regexp_replace(c, r"\.0\z", ""))
     return out.otherwise(c)
 
 

@@ -9,7 +9,7 @@ sends its raw rows to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import hours_between, iso_weekday, utc_hour_of_day, utc_hour_start
@@ -143,10 +143,8 @@ def rolling_active_users(records: DataFrame) -> DataFrame:
     end, and a running sum over the calendar gives the exact distinct count. The
     work is two rows per user-day, never one row per user per covered day.
     """
-    user_days = (
-        clean_events(records, columns=[])
-        .where(F.col("user").isNotNull()).select("user", "day").distinct()
-    )
+    events = clean_events(records, columns=[])
+    user_days = events.where(F.col("user").isNotNull()).select("user", "day").distinct()
     by_user = Window.partitionBy("user").orderBy("day")
     next_day = F.lead("day").over(by_user)
 
@@ -161,7 +159,8 @@ def rolling_active_users(records: DataFrame) -> DataFrame:
         )
 
     dau = user_days.groupBy(F.col("day").alias("d")).agg(F.count(F.lit(1)).alias("dau"))
-    span = user_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    # Days with events but no known user belong to the span as well.
+    span = events.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
     running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The calendar has one row per day of the span, so the running sums below work
@@ -185,7 +184,7 @@ def rolling_active_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 ROLLING_ACTIVE_USERS_SQL = CLEAN_EVENTS_SQL + """,
 ud AS (SELECT DISTINCT "user", day FROM clean_events WHERE "user" IS NOT NULL),
-cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM ud)
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM clean_events)
 SELECT cal.day,
   (SELECT count(DISTINCT "user") FROM ud WHERE ud.day = cal.day) AS dau,
   (SELECT count(DISTINCT "user") FROM ud WHERE ud.day BETWEEN cal.day - 6 AND cal.day) AS wau,
@@ -196,19 +195,23 @@ FROM cal
 
 # --- approx_daily_users -----------------------------------------------------
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps estimates
-# well inside 5% of the exact count.
-APPROX_RSD = 0.01
+# Log2 of the distinct-count sketch's size; 14 keeps estimates well inside 5% of the
+# exact count, for small counts too.
+SKETCH_BITS = 14
+
+
+def _approx_users() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user", SKETCH_BITS))
 
 
 def approx_daily_users(records: DataFrame) -> DataFrame:
-    """Per day and WorkspaceId: exact events and HyperLogLog++ distinct users."""
+    """Per day and WorkspaceId: exact events and HyperLogLog distinct users."""
     return (
         clean_events(records, columns=["WorkspaceId"])
         .groupBy("day", "WorkspaceId")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("user", APPROX_RSD).alias("users_approx"),
+            F.coalesce(_approx_users(), F.lit(0).cast("long")).alias("users_approx"),
         )
     )
 
@@ -560,14 +563,14 @@ SELECT a.*, a.first_seen >= u.uf + INTERVAL 7 DAY AS late_new FROM a JOIN u USIN
 # --- approx_report_reach / heavy_hitter_users -------------------------------
 
 def approx_report_reach(records: DataFrame) -> DataFrame:
-    """Per viewed report: exact views and HyperLogLog++ distinct viewers."""
+    """Per viewed report: exact views and HyperLogLog distinct viewers."""
     return (
         clean_events(records, columns=["Operation", "ReportId"])
         .where((F.col("Operation") == F.lit(VIEW_REPORT)) & F.col("ReportId").isNotNull())
         .groupBy("ReportId")
         .agg(
             F.count(F.lit(1)).alias("views"),
-            F.approx_count_distinct("user", APPROX_RSD).alias("viewers_approx"),
+            F.coalesce(_approx_users(), F.lit(0).cast("long")).alias("viewers_approx"),
         )
     )
 

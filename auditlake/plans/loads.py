@@ -55,6 +55,20 @@ def event_id(events: DataFrame) -> Column:
     return F.coalesce(F.col("Id"), F.sha2(content, 256))
 
 
+def records_of_days(records: DataFrame, days) -> DataFrame:
+    """All records of the events that have a copy in the chosen days.
+
+    Copies of one Id may carry different times, so the days are looked up from two columns
+    first and then all copies of these Ids are kept. A record without Id is known by its
+    content, its time included.
+    """
+    chosen = _days_condition(days)
+    timed = records.withColumn(ACTIVITY_DATE, utc_date(parse_event_time("CreationTime")))
+    ids = timed.where(chosen & F.col("Id").isNotNull()).select("Id").distinct()
+    return (records.join(ids, "Id", "left_semi").select(*records.columns)
+            .union(timed.where(chosen & F.col("Id").isNull()).select(*records.columns)))
+
+
 def audit_rows(records: DataFrame, datasets: DataFrame, capacities: DataFrame | None,
                days=None, deduplicated: bool = False) -> DataFrame:
     """Enriched audit rows of the chosen UTC days (all by default): the 27 text
@@ -65,13 +79,15 @@ def audit_rows(records: DataFrame, datasets: DataFrame, capacities: DataFrame |
     NULL, as the old notebook did. ``deduplicated=True`` skips picking first
     deliveries, for input that already holds one row per event.
     """
+    cond = _days_condition(days)
+    if cond is not None and not deduplicated:
+        records = records_of_days(records, days)
     events = (
         (records if deduplicated else first_deliveries(records))
         .withColumn("_event_time", parse_event_time("CreationTime"))
         .where(F.col("_event_time").isNotNull())
         .withColumn(ACTIVITY_DATE, utc_date("_event_time"))
     )
-    cond = _days_condition(days)
     if cond is not None:
         events = events.where(cond)
     events = events.withColumn(EVENT_ID, event_id(records)).withColumn(

@@ -103,8 +103,7 @@ class FeedReader(DataSourceReader):
             if status != 200:
                 raise RuntimeError(f"feed request failed with status {status}: {uri}")
             landed = dt.datetime.now(dt.timezone.utc)
-            page_id = (partition.index << 32) + seq
-            yield (page_id, partition.index, seq, uri, status, landed, body)
+            yield (page_number(start, end, seq), chain_number(start, end), seq, uri, status, landed, body)
             try:
                 doc = json.loads(body)
             except json.JSONDecodeError as err:
@@ -115,6 +114,20 @@ class FeedReader(DataSourceReader):
             seq += 1
 
 
+def chain_number(start: dt.datetime, end: dt.datetime) -> int:
+    """Id of the paged request for [start, end): the same whenever it is fetched.
+
+    Start and length in minutes, so requests for different times never share one.
+    """
+    minutes = int(start.replace(tzinfo=start.tzinfo or dt.timezone.utc).timestamp()) // 60
+    return (minutes << 16) + int((end - start).total_seconds()) // 60
+
+
+def page_number(start: dt.datetime, end: dt.datetime, seq: int) -> int:
+    """Id of the page at position ``seq`` of the request for [start, end)."""
+    return (chain_number(start, end) << 16) + seq
+
+
 class FeedDataSource(DataSource):
     """``spark.read.format("auditlake_feed")`` with options baseUri, start, end,
     and optionally transport ('http' or 'files'), root (folder of stored

@@ -125,18 +125,22 @@ def _copy_order(records: DataFrame):
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Streaming: each event once, as its earliest delivered copy, with its event
-    key and UTC event day. Rows of a batch come out one trigger later."""
+    """Streaming, in update mode: each event once, as its earliest copy in the batch that
+    brings it first, with its event key and UTC event day.
+
+    There is no watermark: an event is never too late, whatever the clock says. The state
+    remembers when a key came first and last; only keys new to this batch come out.
+    """
     columns = stream.columns
     best = (
         stream.withColumn(EVENT_KEY, event_id(stream))
-        .withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", "0 seconds")
-        .groupBy(EVENT_KEY, "_arrival")
-        .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), _copy_order(stream)).alias("_first"))
+        .withColumn("_batch", F.current_timestamp())
+        .groupBy(EVENT_KEY)
+        .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), _copy_order(stream)).alias("_first"),
+             F.min("_batch").alias("_came"), F.max("_batch").alias("_came_last"))
     )
     return (
-        best.dropDuplicates([EVENT_KEY])
+        best.where(F.col("_came") == F.col("_came_last"))
         .select(EVENT_KEY, *[F.col(f"_first.{c}").alias(c) for c in columns])
         .withColumn(EVENT_DAY, utc_date(parse_event_time("CreationTime")))
     )
@@ -202,7 +206,7 @@ def _start(spark: SparkSession, landing_path: str, records_schema: T.StructType,
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     stream = first_arrivals(landing_stream(spark, landing_path, records_schema,
                                            max_files_per_trigger))
-    writer = (stream.writeStream.outputMode("append").foreachBatch(handle)
+    writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -129,3 +129,30 @@ def test_late_event_bridges_two_sessions(spark, tmp_path):
     got = sorted((r.user, r.session_start.isoformat(), r.events, r.reports)
                  for r in st.read_sessions(spark, sessions).collect())
     assert got == [("u", "2024-03-01T10:00:00", 3, 2), ("v", "2024-03-01T10:20:00", 1, 0)]
+
+
+def test_nothing_is_lost_when_the_clock_was_ahead(spark, landed, tmp_path):
+    import json
+
+    records, part1, everything = landed
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _copy_new_files(part1, landing)
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    st._run(st.start_event_dedup(spark, landing, store, ckpt, records.schema))
+    # Rewrite the stored progress as a machine whose clock is an hour ahead leaves it.
+    hour = 3_600_000
+    for name in os.listdir(f"{ckpt}/offsets"):
+        if name.isdigit():
+            version, progress, *rest = open(f"{ckpt}/offsets/{name}").read().split("\n")
+            progress = json.loads(progress)
+            progress["batchTimestampMs"] += hour
+            if progress["batchWatermarkMs"]:
+                progress["batchWatermarkMs"] += hour
+            with open(f"{ckpt}/offsets/{name}", "w") as out:
+                out.write("\n".join([version, json.dumps(progress), *rest]))
+            os.remove(f"{ckpt}/offsets/.{name}.crc")
+    _copy_new_files(everything, landing)
+    st._run(st.start_event_dedup(spark, landing, store, ckpt, records.schema))
+    want = first_deliveries(records).select(*st.DEDUP_COLUMNS)
+    assert spark_rows(st.read_event_store(spark, store)) == spark_rows(want)
