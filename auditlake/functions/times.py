@@ -73,17 +73,3 @@ def hours_between(later: str | Column, earlier: str | Column) -> Column:
 def day_start(day: str | Column) -> Column:
     """Midnight UTC at the start of a date."""
     return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY))
-
-
-def previous_day(run_date: str | Column) -> Column:
-    """The day before a run date, as yyyy-MM-dd text."""
-    return F.date_format(F.date_sub(_col(run_date).cast("date"), 1), "yyyy-MM-dd")
-
-
-def request_windows(days, endpoint: str) -> Column:
-    """Request URL asking the feed for one day, from its first to its last second."""
-    day = _col(days).cast("date")
-    return F.format_string(
-        "%s?startDateTime='%sT00:00:00'&endDateTime='%sT23:59:59'",
-        F.lit(endpoint), F.date_format(day, "yyyy-MM-dd"), F.date_format(day, "yyyy-MM-dd"),
-    )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.enrich import SNAPSHOT_AT, with_snapshot_in_effect
 from auditlake.schema import AUDIT_COLUMNS, DECLARED_EVENT_FIELDS, INTEGER_EVENT_FIELDS
-from auditlake.sources.feed import first_landings, with_page_reading
+from auditlake.sources.feed import event_fields, event_texts, first_landings, with_page_reading
 from auditlake.sources.tables import DATASET_CATALOG, FEED_PAGES, REPORT_CATALOG, read_table
 
 # Audit columns the notebook took from events by exact name; the notebook asked
@@ -34,20 +34,18 @@ _EVENT_SOURCES["CapacityName"] = "capacityName"
 
 
 def _field(event: Column, name: str, kind: str) -> Column:
-    path = f"$.{name}"
-    if kind == "long":
-        return F.try_variant_get(event, path, "long")
-    return F.try_variant_get(event, path, "string")
+    value = F.try_element_at(event, F.lit(name))
+    return value.try_cast("double").try_cast("long") if kind == "long" else value
 
 
 def _present(event: Column, name: str) -> Column:
-    keys = F.map_keys(F.try_variant_get(event, "$", "map<string,variant>"))
-    return F.coalesce(F.array_contains(keys, F.lit(name)), F.lit(False))
+    return F.coalesce(F.array_contains(F.map_keys(event), F.lit(name)), F.lit(False))
 
 
 def legacy_audit_rows(pages: DataFrame, datasets: DataFrame, reports: DataFrame) -> DataFrame:
     """The 27-column rows the old notebook appended for each landed paged request."""
-    read = with_page_reading(first_landings(pages, ["chain_id", "page_id"]))
+    read = with_page_reading(first_landings(pages, ["chain_id", "page_id"])).withColumn(
+        "_events", F.transform(F.transform("_events", event_fields), event_texts))
     chains = read.groupBy("chain_id").agg(
         F.min(F.col("reason").isNull().cast("int")).alias("_all_readable"),
         F.min("landed_at").alias("_fetched_at"))

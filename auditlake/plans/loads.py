@@ -7,16 +7,17 @@ event id (earliest delivered copy), so reloading a day adds only unseen events.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.text import audit_text
 from auditlake.functions.times import parse_event_time, utc_date
 from auditlake.operators.enrich import unique_latest
 from auditlake.operators.events import (
-    FIRST_DELIVERIES_SQL, EVENT_TIME_SQL, content_columns, first_deliveries,
+    FIRST_DELIVERIES_SQL, EVENT_TIME_SQL, content_columns, first_deliveries, with_event_fields,
 )
 from auditlake.operators.enrich import latest_snapshot
 from auditlake.plans.feed_quality import key_conflicts, unparseable_creation_times
@@ -29,7 +30,10 @@ from auditlake.sources.audit_store import (
     append_audit_jdbc, append_audit_table, create_audit_table, fits_width, scan_audit_table,
     width_rejects,
 )
-from auditlake.sources.tables import ACTIVITY_EVENTS, CAPACITY_CATALOG, DATASET_CATALOG, read_table
+from auditlake.sources.feed import first_landings, unnest_events, with_page_reading
+from auditlake.sources.tables import (
+    ACTIVITY_EVENTS, CAPACITY_CATALOG, DATASET_CATALOG, FEED_PAGES, REPORT_CATALOG, read_table,
+)
 
 DEFAULT_AUDIT_DAY = "2024-03-15"
 
@@ -180,6 +184,15 @@ def _load_days(records: DataFrame, days) -> list:
     return [r.d for r in parsed.where(F.col("d").isNotNull()).distinct().collect()]
 
 
+def append_new_events(spark: SparkSession, rows: DataFrame, table_path: str, days: list) -> int:
+    """Append the audit rows of ``days`` whose events are not stored yet; return how many."""
+    stored = scan_audit_table(spark, table_path, days)
+    before = stored.count()
+    append_audit_table(rows.join(stored.select(ACTIVITY_DATE, EVENT_ID), [ACTIVITY_DATE, EVENT_ID], "left_anti"),
+                       table_path)
+    return scan_audit_table(spark, table_path, days).count() - before
+
+
 def daily_audit_load(spark: SparkSession, records: DataFrame, datasets: DataFrame,
                      capacities: DataFrame, table_path: str, days=None,
                      quarantine_path: str | None = None,
@@ -201,14 +214,9 @@ def daily_audit_load(spark: SparkSession, records: DataFrame, datasets: DataFram
     load_days = _load_days(records, days)
     if not load_days:
         return LoadReport(0, [], quarantine_path, conflicts_path)
-    stored = scan_audit_table(spark, table_path, load_days)
-    before = stored.count()
     rows = audit_rows(records, datasets, capacities, load_days)
-    new_rows = rows.join(stored.select(ACTIVITY_DATE, EVENT_ID), [ACTIVITY_DATE, EVENT_ID],
-                         "left_anti")
-    append_audit_table(new_rows, table_path)
-    after = scan_audit_table(spark, table_path, load_days).count()
-    return LoadReport(after - before, load_days, quarantine_path, conflicts_path)
+    added = append_new_events(spark, rows, table_path, load_days)
+    return LoadReport(added, load_days, quarantine_path, conflicts_path)
 
 
 def daily_audit_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,10 +272,91 @@ EXPORT_AUDIT_RELATIONAL_SQL = (
 DAILY_AUDIT_LOAD_SQL = AUDIT_ROWS_SQL
 
 
-def join_reports(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Join audit rows to the latest report snapshot on ReportId, adding the
-    report's catalog name and type; ids listed twice give NULLs, never extra rows."""
-    rep = unique_latest(reports).select(
-        F.col("id").alias("ReportId"), F.col("name").alias("ReportCatalogName"),
-        F.col("reportType").alias("ReportCatalogType"))
-    return rows.join(rep, "ReportId", "left")
+# --- feed_audit_load --------------------------------------------------------
+
+def feed_events(read_pages: DataFrame) -> DataFrame:
+    """One record per event of the readable pages, with its fields as text.
+
+    Of an Id's copies the earliest landed one counts (ties: least page_id, then position).
+    Records without an Id are one event per distinct content.
+    """
+    records = unnest_events(read_pages, keep=("landed_at",)).withColumn(
+        "extras", F.array_sort(F.map_entries("extras")))
+    content = records.drop("chain_id", "seq", "position")
+    first = Window.partitionBy("_event").orderBy("landed_at", "page_id", "position")
+    return (records.withColumn("_event", event_id(content))
+            .withColumn("_copy", F.row_number().over(first)).where("_copy = 1").select(*content.columns))
+
+
+def feed_audit_load(spark: SparkSession, pages: DataFrame, datasets: DataFrame, capacities: DataFrame,
+                    table_path: str, days=None, quarantine_path: str | None = None) -> LoadReport:
+    """Load the events of fetched feed pages into the audit table.
+
+    ``days`` are UTC days; without any, the day before today is loaded. Unreadable pages and
+    records of unreadable time go to ``pages`` and ``records`` below ``quarantine_path``.
+    Only events not yet stored are appended, so a rerun adds nothing.
+    """
+    create_audit_table(spark, table_path)
+    load_days = [dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)] if days is None else list(days)
+    read = with_page_reading(first_landings(pages, ["page_id"]))
+    events = feed_events(read)
+    if quarantine_path:
+        (read.where("reason is not null").select("page_id", "chain_id", "seq", "status_code", "reason", "landed_at")
+         .write.mode("append").parquet(f"{quarantine_path}/pages"))
+        (events.where(parse_event_time("CreationTime").isNull())
+         .write.mode("append").parquet(f"{quarantine_path}/records"))
+    rows = audit_rows(events, datasets, capacities, load_days, deduplicated=True)
+    return LoadReport(append_new_events(spark, rows, table_path, load_days), load_days, quarantine_path, None)
+
+
+def feed_audit_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every day found in the landed feed pages into a new audit table; return its rows."""
+    root = new_work_path(spark, "feed-load")
+    pages = read_table(spark, source_dir, FEED_PAGES)
+    days = _load_days(unnest_events(with_page_reading(first_landings(pages, ["page_id"])), ["CreationTime"]), None)
+    feed_audit_load(spark, pages, read_table(spark, source_dir, DATASET_CATALOG),
+                    read_table(spark, source_dir, CAPACITY_CATALOG), f"{root}/audit", days, f"{root}/quarantine")
+    return scan_audit_table(spark, f"{root}/audit")
+
+
+# --- events_with_item_metadata ----------------------------------------------
+
+_DATASET_METADATA = ["isRefreshable", "isEffectiveIdentityRolesRequired", "isInPlaceSharingEnabled",
+                     "configuredBy", "createdDate"]
+
+
+def events_with_item_metadata(records: DataFrame, datasets: DataFrame, reports: DataFrame) -> DataFrame:
+    """Every event with the latest metadata of its dataset and its report.
+
+    Ids that are unmatched, or listed twice in the latest snapshot, give NULLs. Events of
+    unreadable time stay, with a NULL event_time.
+    """
+    events = with_event_fields(first_deliveries(
+        records, columns=["CreationTime", "UserId", "Operation", "DatasetId", "ReportId"]))
+    dataset = unique_latest(datasets).select(
+        F.col("id").alias("DatasetId"), F.col("name").alias("dataset_name"), *_DATASET_METADATA)
+    report = unique_latest(reports).select(
+        F.col("id").alias("ReportId"), F.col("name").alias("report_name"), "reportType",
+        F.col("datasetId").alias("report_datasetId"), "modifiedBy")
+    return events.join(dataset, "DatasetId", "left").join(report, "ReportId", "left").select(
+        "Id", "event_time", "user", "Operation", "DatasetId", "ReportId", "dataset_name", *_DATASET_METADATA,
+        "report_name", "reportType", "report_datasetId", "modifiedBy")
+
+
+def events_with_item_metadata_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events_with_item_metadata(
+        read_table(spark, source_dir, ACTIVITY_EVENTS), read_table(spark, source_dir, DATASET_CATALOG),
+        read_table(spark, source_dir, REPORT_CATALOG))
+
+
+EVENTS_WITH_ITEM_METADATA_SQL = f"""WITH {FIRST_DELIVERIES_SQL},
+ds AS (SELECT * FROM dataset_catalog WHERE snapshot_at = (SELECT max(snapshot_at) FROM dataset_catalog)
+       QUALIFY count(*) OVER (PARTITION BY id) = 1),
+rp AS (SELECT * FROM report_catalog WHERE snapshot_at = (SELECT max(snapshot_at) FROM report_catalog)
+       QUALIFY count(*) OVER (PARTITION BY id) = 1)
+SELECT e.Id, {EVENT_TIME_SQL} AS event_time, nullif(lower(trim(e.UserId)), '') AS "user", e.Operation,
+       e.DatasetId, e.ReportId, ds.name AS dataset_name,
+       {", ".join(f"ds.{c}" for c in _DATASET_METADATA)},
+       rp.name AS report_name, rp.reportType, rp.datasetId AS report_datasetId, rp.modifiedBy
+FROM first_deliveries e LEFT JOIN ds ON ds.id = e.DatasetId LEFT JOIN rp ON rp.id = e.ReportId
+"""
