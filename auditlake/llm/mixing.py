@@ -2,8 +2,12 @@
 
 Sizes are summed per source. Each source gets a target, its share of everything by
 weight, and so a repetition rate: target over size. A document is then emitted
-floor(rate) times, plus once more if a hash of its key falls below the rest of the
-rate. The draw needs no shared state, so reruns agree and a lost task draws the same.
+floor(rate) times, plus once more if a seeded hash of its key falls below the rest of
+the rate. The draw needs no shared state, so reruns agree and a lost task draws the same.
+
+A source of few or very long documents can land far from its target by chance. So the
+draws of several seeds are summed up beforehand, and each source uses the seed that comes
+nearest to its target.
 """
 
 from __future__ import annotations
@@ -12,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.operators.ordering import with_global_position
+from auditlake.session import checkpoint_root
 from auditlake.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+# Seeds that each source can choose from.
+SEEDS = 32
 
 
 def word_count(text: str | Column) -> Column:
@@ -55,30 +62,50 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                         F.least(F.col("_most"), F.col("_weight") * level).alias("target"))
 
 
+def _copies(rate: Column, seed: Column, key: Column) -> Column:
+    """floor(rate), plus one with the probability that is left."""
+    draw = F.pmod(F.xxhash64(seed, key), F.lit(1 << 40)) / float(1 << 40)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def source_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
+                max_repeats: float = MAX_REPEATS, seeds: int = SEEDS) -> DataFrame:
+    """(source, source_size, target, rate, seed), one row per source of ``sizes`` (key, source, size)."""
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(totals, weights, max_repeats).withColumn(
+        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0))
+    taken = (sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+             .groupBy("t.source", "source_size", "target", "rate")
+             .agg(*[F.sum(F.col("size") * _copies(F.col("rate"), F.lit(k), F.col("key"))).alias(f"taken_{k}")
+                    for k in range(seeds)]))
+    nearest = F.array_min(F.array(*[
+        F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")).alias("off"), F.lit(k).alias("seed"))
+        for k in range(seeds)]))
+    return taken.select("source", "source_size", "target", "rate", nearest["seed"].alias("seed")).checkpoint()
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
                 weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
-                seed: int = 17) -> DataFrame:
+                seeds: int = SEEDS) -> DataFrame:
     """Every row with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes it.
 
     Sizes are words. All columns of ``docs`` are kept; columns of these four names are
     replaced. A null or blank text has size 0 and follows its source's rate; in a source
     without any words it is taken once. A null source is a source like any other. Rows
-    with equal keys, null included, get equal draws. An empty table gives an empty table.
+    with equal keys, null included, get equal draws within a source. An empty table gives
+    an empty table.
     """
+    checkpoint_root(docs.sparkSession)
     made = ("size", "source_size", "target", "copies")
     own = [c for c in docs.columns if c not in made]
-    sized = docs.withColumn("_mix_size", word_count(docs[text]))
-    totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum("_mix_size").alias("source_size"))
-    targets = source_targets(totals, weights, max_repeats).select(
-        F.col("source").alias("_mix_source"), F.col("source_size").alias("_mix_total"),
-        F.col("target").alias("_mix_target"))
-    rate = F.when(F.col("_mix_total") > 0, F.col("_mix_target") / F.col("_mix_total")).otherwise(1.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return sized.join(targets, sized[source].eqNullSafe(targets["_mix_source"])).select(
-        *[sized[c] for c in own], F.col("_mix_size").alias("size"),
-        F.col("_mix_total").alias("source_size"), F.col("_mix_target").alias("target"),
-        copies.alias("copies"))
+    sizes = docs.select(docs[key].alias("key"), docs[source].alias("source"),
+                        word_count(docs[text]).alias("size")).checkpoint()
+    plan = source_plan(sizes, weights, max_repeats, seeds).select(
+        *[F.col(c).alias(f"_mix_{c}") for c in ("source", "source_size", "target", "rate", "seed")])
+    return docs.join(plan, docs[source].eqNullSafe(plan["_mix_source"])).select(
+        *[docs[c] for c in own], word_count(docs[text]).alias("size"),
+        F.col("_mix_source_size").alias("source_size"), F.col("_mix_target").alias("target"),
+        _copies(F.col("_mix_rate"), F.col("_mix_seed"), docs[key]).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
