@@ -11,8 +11,10 @@ share, two similar sets always have a signature in common. Signatures made up of
 alone is mostly too much for sets that share no more than a popular passage.
 
 Sets that share a signature are compared on their whole texts. Equal sets are merged
-first, and members of a large group first meet a few others each, which mostly connects
-them all; only sets that are still apart then meet everyone outside their own component.
+first. Each set then meets one of its partners, which mostly connects all that belong
+together; only pairs that are still apart afterwards are compared as well. Members of a
+large group are paired with a few others each; those that this leaves apart meet everyone
+outside their own component.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ CROWD = 16
 CROWD_PARTNERS = 3
 # Most 5-grams that are told to all tasks as common (8 bytes each).
 COMMON = 1 << 18
-# Up to so many ids are sent to all tasks; more are joined by shuffling.
-MOST_IDS = 2_000_000
+# Up to so many pairs (16 bytes each) are sent to all tasks; more are joined by shuffling.
+MOST_PAIRS = 2_000_000
 # Sets below this size use every 5-gram as a part of its own.
 SMALL = 512
 # A member of a set is kept as 52 bits of its hash below 12 bits for its text in a chunk.
@@ -283,10 +285,16 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             keep = pa.array(np.concatenate([np.zeros(0, bool), *linked]))
             yield batch.select(["a", "b"]).filter(keep)
 
-    needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("id").checkpoint()
-    texts = docs.join(F.broadcast(needed) if needed.count() <= MOST_IDS else needed, "id", "left_semi")
-    return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = pairs.checkpoint()
+    few = pairs.count() <= MOST_PAIRS
+
+    def sent(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if few else df
+
+    # The pairs go to the texts, so that a text moves only once to meet a partner.
+    first = docs.join(sent(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
+    second = docs.join(sent(pairs), docs["id"] == pairs["b"]).select("a", "b", F.col("text").alias("text_b"))
+    return (second.join(first.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
@@ -305,6 +313,13 @@ def _components(links: DataFrame) -> DataFrame:
                                 "id", "hub")
 
 
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The (a, b) of ``pairs`` whose ids are in different components."""
+    for side in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id) for every row of ``docs``.
@@ -332,8 +347,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .join(sets.alias("y"), F.col("b") == F.col("y.set")).where(_may_link("x", "y", percent))
                 .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b")).distinct())
 
-    links = similar_pairs(docs, named(found.where("differing is null").select("a", "b").distinct()), percent).checkpoint()
+    pairs = named(found.where("differing is null").select("a", "b").distinct()).checkpoint()
+    # One partner each, taken by hash so that no set is everyone's partner.
+    tried = pairs.groupBy("b").agg(F.min_by("a", F.xxhash64("a", "b")).alias("a")).select("a", "b").checkpoint()
+    links = similar_pairs(docs, tried, percent).checkpoint()
     labels = _components(links)
+    untried = _still_apart(pairs.join(tried, ["a", "b"], "left_anti"), labels).checkpoint()
+    if not untried.isEmpty():
+        links = links.union(similar_pairs(docs, untried, percent)).checkpoint()
+        labels = _components(links)
     crowds = found.where("differing is not null").select(
         F.col("a").alias("signature"), F.col("b").alias("set"), "differing")
     if not crowds.isEmpty():
@@ -353,7 +375,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        & ((100 + percent) * (F.col("x.differing") + F.col("y.differing"))
                           <= (100 - percent) * (F.col("x.size") + F.col("y.size"))))
                 .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b"))
-                .distinct().join(links, ["a", "b"], "left_anti").checkpoint())
+                .distinct().checkpoint())
         if not more.isEmpty():
             labels = _components(links.union(similar_pairs(docs, more, percent)))
     # Only sets with copies or links need a name; all other rows stand for themselves.
