@@ -105,6 +105,15 @@ def test_service_account_is_automation(spark, sf001):
     assert roles["svc-refresh@tenant.example.com"] == "automation"
 
 
+def test_groups_of_users_get_their_own_roles(spark):
+    # Made-up people: everyone views reports, and each group also does something of its own.
+    habits = {"viewer": "ViewReport", "author": "EditReport", "exporter": "ExportReport", "automation": "RefreshDataset"}
+    rows = [(f"{role}-{u}-{n}", f"2024-03-01T10:{n:02d}:00", f"{role}{u}@x", "ViewReport" if n < 5 else operation, 0)
+            for role, operation in habits.items() for u in range(6) for n in range(10)]
+    roles = behaviour.user_role_clusters(_records(spark, rows)).collect()
+    assert {r.user.rstrip("0123456789@x"): r.role for r in roles} == {role: role for role in habits}
+
+
 def test_legacy_rows_lose_first_page_and_spell_like_pandas(spark):
     def body(events, cont):
         return json.dumps({"activityEventEntities": events, "continuationUri": cont})
