@@ -5,7 +5,7 @@ whole corpus. A randomised singular value decomposition finds the latent dimensi
 span them. Every run of corpus words is projected into this space, where a reworded
 passage stays close to its source, and the closest items are its candidates. A candidate
 counts as a leak only if the longest common subsequence of words covers enough of the
-item, and enough of its answer.
+item and, where the benchmark has answers, enough of the item's answer.
 """
 
 from __future__ import annotations
@@ -168,11 +168,10 @@ def passages(starts: list[int], length: int, first: int, last: int) -> list[tupl
     return out
 
 
-def covered(passage: np.ndarray, item: np.ndarray, answer: np.ndarray) -> tuple[float, float]:
-    """Shares of an item's and its answer's words that the passage has in their order."""
-    used = common_subsequence(passage, item)
-    replied = common_subsequence(passage, answer) if len(answer) else used[len(used) * 3 // 4:]
-    return float(used.mean()), float(replied.mean())
+def covered(passage: np.ndarray, item: np.ndarray, answer: np.ndarray) -> tuple[float, float | None]:
+    """Shares of an item's and its answer's words that the passage has in their order; null without an answer."""
+    return (float(common_subsequence(passage, item).mean()),
+            float(common_subsequence(passage, answer).mean()) if len(answer) else None)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -182,8 +181,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """(key, item, coverage, answer_coverage): rows that hold a benchmark item, one row per pair.
 
     ``coverage`` is the share of the item's words in a longest common subsequence with the
-    passage. The answer is the column ``answer``, or else the item's last quarter. Case of
-    A-Z does not matter. Null and blank texts hold nothing; null and blank items are not
+    passage. Items with words in the column ``answer`` also need ``answer_coverage`` of
+    these in the same passage; for all others it is null and ``coverage`` decides alone.
+    Of several such passages the one with the highest coverage is given. Case of A-Z
+    does not matter. Null and blank texts hold nothing; null and blank items are not
     looked for; an empty benchmark finds nothing. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
@@ -213,13 +214,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             for at, _, words in _lower_chunks(batch.column("text")):
                 for (row, i), starts in index.candidates(words, cosine).items():
                     wanted = terms[index.rows[i]]
-                    best = (0.0, 0.0)
+                    best = None
                     for begin, end in passages(starts, len(wanted), int(words.first[row]), int(words.first[row + 1])):
                         passage = words.hash[begin:end]
                         # No subsequence is longer than what the two have in common at all.
                         if np.isin(wanted, passage).mean() >= coverage:
-                            best = max(best, covered(passage, wanted, answers[i]))
-                    if best[0] >= coverage and best[1] >= answer_coverage:
+                            shares = covered(passage, wanted, answers[i])
+                            if (shares[0] >= coverage and (shares[1] is None or shares[1] >= answer_coverage)
+                                    and (best is None or shares > best)):
+                                best = shares
+                    if best:
                         for name, value in zip(leaks, (row + at, int(ids[i]), *best)):
                             leaks[name].append(value)
             yield pa.RecordBatch.from_arrays(
