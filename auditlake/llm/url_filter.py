@@ -21,9 +21,8 @@ from auditlake.sources.tables import read_table
 
 # (host, path) rules: the longest one that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Hosts known for spam, gambling and tracking; their subdomains count as well.
-BLOCKED_HOSTS = ("ads-track.example.com", "adult-x.example.com", "casino-win.example.com", "cheap-pills.example.com",
-                 "free-bets.example.com", "spam-farm.example.org")
+# Names known for spam, gambling and tracking; they move between domains, so any host with one counts.
+BLOCKED_LABELS = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 # A cascade is sent to every task; larger ones are refused.
 MOST_BYTES = 64 << 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,6 +48,12 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def hosts_with_labels(pages: DataFrame, labels: tuple[str, ...], url: str = "url") -> DataFrame:
+    """(host): the distinct hosts of all URLs that have one of the labels between their dots."""
+    return (pages.select(host_of(pages[url]).alias("host")).distinct()
+            .where(F.arrays_overlap(F.split("host", r"[.:]"), F.array(*[F.lit(name) for name in labels]))))
+
+
 def host_keys(host: Column) -> Column:
     """Hashes of a host and of all domains above it."""
     labels = F.split(host, r"\.")
@@ -176,5 +181,5 @@ def _verdict(rules: dict[str, str]) -> Column:
 
 def url_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
-    blocked = spark.createDataFrame([(h,) for h in BLOCKED_HOSTS], "host string")
-    return judge_urls(read_table(spark, source_dir, "pages").select("page_id", "url"), blocked)
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, hosts_with_labels(pages, BLOCKED_LABELS))
