@@ -6,14 +6,17 @@ gains most on two thirds of the labelled rows, is pruned back on the other third
 and the rows it covers are set aside before the next rule is learned. The list
 becomes one conditional Spark expression, applied to any number of documents.
 
+Insults leave no trace in a text's form. The words that are typical of documents
+labelled toxic are learned first, and their share is one more statistic.
+
 Text statistics, learning and application are DataFrame expressions throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import log2
+from math import log, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 # Labelled rows that rules are learned from; more add nothing to a handful of thresholds.
 LABELLED_ROWS = 20_000
+# Of the documents with a toxic word, so many are toxic at least; and by chance alone, a
+# whole vocabulary would have one such word in a hundred trials.
+TOXIC_SHARE, TOXIC_CHANCE = 0.9, 0.01
 # Cut points tried per statistic.
 CUTS = 64
 
@@ -71,7 +77,12 @@ def _of_hashes(hashes: Column) -> Column:
                     F.size(stutters).cast("long").alias("n_stutters"))
 
 
-def _statistics(text: Column) -> Column:
+def _plain_words(text: Column) -> Column:
+    """Runs of letters and digits in lower case."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def _statistics(text: Column, toxic_words: Sequence[str]) -> Column:
     def of_words(words: Column) -> Column:
         hashes = F.transform(words, lambda word: F.xxhash64(word))
         return F.struct(
@@ -92,24 +103,27 @@ def _statistics(text: Column) -> Column:
     return F.struct(
         _let(words, of_words).alias("w"),
         _let(lines, of_lines).alias("n_dup_lines"),
+        (F.size(F.filter(_plain_words(text), lambda word: word.isin(*toxic_words))) if toxic_words else F.lit(0))
+        .cast("long").alias("n_toxic_words"),
         _let(F.regexp_replace(text, rf"[^{SYMBOLS}\p{{Lu}}]+", ""), of_marks).alias("m"))
 
 
 # Each count and where _statistics puts it.
 COUNTS = {"n_words": "w.n_words", "word_chars": "w.word_chars", "n_symbols": "m.n_symbols",
           "n_dup_lines": "n_dup_lines", "n_repeat_words": "w.h.n_repeat_words",
-          "n_stutters": "w.h.n_stutters", "n_capitals": "m.n_capitals"}
+          "n_stutters": "w.h.n_stutters", "n_capitals": "m.n_capitals",
+          "n_toxic_words": "n_toxic_words"}
 
 
-def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+def with_statistics(docs: DataFrame, text: str = "text", toxic_words: Sequence[str] = ()) -> DataFrame:
     """Add the text statistics ``COUNTS`` and ``base_failed`` to every row.
 
     ``base_failed`` marks texts of fewer than 20 words, or with more than 30% of their
-    words in repeated windows. A null text counts as empty. Columns of the added names
+    words in repeated windows. ``toxic_words`` are in lower case. A null text counts as empty. Columns of the added names
     are replaced.
     """
     own = [c for c in docs.columns if c not in {*COUNTS, "base_failed"}]
-    found = docs.select(*own, _statistics(F.coalesce(docs[text], F.lit(""))).alias("_s"))
+    found = docs.select(*own, _statistics(F.coalesce(docs[text], F.lit("")), toxic_words).alias("_s"))
     return (
         found.select(*own, *[F.col(f"_s.{at}").alias(c) for c, at in COUNTS.items()])
         .withColumn("base_failed", (F.col("n_words") < 20)
@@ -131,6 +145,7 @@ def tested_columns() -> dict[str, Column]:
         "repeated_share": _per("n_repeat_words", "n_words"),
         "stutters_per_word": _per("n_stutters", "n_words"),
         "mean_word_length": _per("word_chars", "n_words"),
+        "toxic_words_per_word": _per("n_toxic_words", "n_words"),
     }
 
 
@@ -267,22 +282,55 @@ def apply_rules(described: DataFrame, rules: list[Rule]) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
 
-def rules_from_labels(docs: DataFrame, labels: DataFrame) -> list[Rule]:
-    """Learn from the rows of ``docs`` that ``labels`` (doc_id, quality) calls good (1) or bad (0).
+def _marked(labels: DataFrame) -> DataFrame:
+    """(doc_id, bad, toxic) of the labelled rows to learn from: bad are those of low quality and toxic ones."""
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
+    marked = labels.select(
+        "doc_id", F.when((F.col("quality") == 0) | toxic, 1).when(F.col("quality") == 1, 0).alias("bad"),
+        toxic.cast("int").alias("toxic")).where("bad is not null")
+    if marked.count() > LABELLED_ROWS:
+        marked = marked.orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)
+    return marked
+
+
+def toxic_words_from_labels(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words typical of documents that ``labels`` (doc_id, quality, toxic) calls toxic, in lower case.
 
+    They come from the rows that rules are grown on, so that the others can test them.
+    """
+    checkpoint_root(docs.sparkSession)
+    known = (docs.select("doc_id", "text").join(_marked(labels), "doc_id")
+             .where(F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0)
+             .select("toxic", F.array_distinct(_plain_words(F.coalesce("text", F.lit("")))).alias("words")).checkpoint())
+    n_toxic, n = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    if not 0 < n_toxic < n:
+        return []
+    held = (known.select("toxic", F.explode("words").alias("word")).where("word != ''")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).checkpoint())
+    # How much likelier the word's own share of toxic documents makes its counts than the share of all.
+    usual, own, others = n_toxic / n, F.col("toxic") / F.col("n"), F.col("n") - F.col("toxic")
+    evidence = F.col("toxic") * F.log(own / usual) + F.when(others > 0, others * F.log((1 - own) / (1 - usual))).otherwise(0.0)
+    typical = held.where((own >= TOXIC_SHARE) & (own > usual) & (evidence > log(max(1, held.count()) / TOXIC_CHANCE)))
+    return sorted(r["word"] for r in typical.select("word").collect())
+
+
+def rules_from_labels(docs: DataFrame, labels: DataFrame, toxic_words: Sequence[str] = ()) -> list[Rule]:
+    """Learn from the rows of ``docs`` that ``labels`` (doc_id, quality, toxic) calls good or bad.
+
+    Bad are documents of quality 0 and toxic ones; without a column ``toxic`` none is.
     Documents that fail the base tests are rejected anyway and teach nothing.
     """
-    marked = labels.where("quality in (0, 1)").select("doc_id", (1 - F.col("quality")).alias("bad"))
-    if marked.count() > LABELLED_ROWS:
-        marked = marked.orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)
-    known = with_statistics(docs.select("doc_id", "text").join(marked, "doc_id"))
+    known = with_statistics(docs.select("doc_id", "text").join(_marked(labels).select("doc_id", "bad"), "doc_id"),
+                            toxic_words=toxic_words)
     return learn_rules(known.where("not base_failed"))
 
 
 def quality_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics and the learned verdict for every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    rules = rules_from_labels(docs, read_table(spark, source_dir, "labels"))
-    return apply_rules(with_statistics(docs), rules).select(
+    labels = read_table(spark, source_dir, "labels")
+    toxic_words = toxic_words_from_labels(docs, labels)
+    rules = rules_from_labels(docs, labels, toxic_words)
+    return apply_rules(with_statistics(docs, toxic_words=toxic_words), rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "rule")

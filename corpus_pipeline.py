@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auditlake.llm.decontamination import find_leaks
 from auditlake.llm.mixing import mixed_documents
 from auditlake.llm.near_duplicates import near_duplicates
-from auditlake.llm.quality_rules import apply_rules, rules_from_labels, with_statistics
+from auditlake.llm.quality_rules import apply_rules, rules_from_labels, toxic_words_from_labels, with_statistics
 from auditlake.llm.sharding import shard_documents
 from auditlake.session import new_work_path
 from auditlake.sources.tables import read_table
@@ -19,8 +19,10 @@ from auditlake.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that fail the base tests or a rule learned from the labelled ones."""
-    rules = rules_from_labels(docs, read_table(spark, source_dir, "labels"))
-    return apply_rules(with_statistics(docs), rules).where("kept").select(*docs.columns)
+    labels = read_table(spark, source_dir, "labels")
+    toxic_words = toxic_words_from_labels(docs, labels)
+    rules = rules_from_labels(docs, labels, toxic_words)
+    return apply_rules(with_statistics(docs, toxic_words=toxic_words), rules).where("kept").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
