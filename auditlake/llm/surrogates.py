@@ -37,11 +37,25 @@ SYLLABLES = {
     "cyrillic": ("ба", "бен", "да", "дор", "фел", "га", "хал", "ка", "лин", "мар", "но", "рал", "сан", "ти", "вел", "зен"),
 }
 _TITLE = "|".join((*MALE_TITLES, *FEMALE_TITLES, *NEUTRAL_TITLES))
+# Phone numbers by layout. Without a country code, digits in one piece are no phone number:
+# nothing tells them from an order or a serial number.
+PHONES = (
+    # +1 (555) 123-4567
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+    # +49 30 1234567, +44 (0)20 7946 0958, and with one digit after the country code +33 1 23 45 67 89
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\d(?:[ .-]?\d{2,4}){2,4})",
+    # (555) 123-4567, 555-123-4567, 555.123.4567
+    r"\(\d{3}\) ?\d{3}-\d{4}", r"\d{3}-\d{3}-\d{4}", r"(?<!\d\.)\d{3}\.\d{3}\.\d{4}(?!\.\d)",
+    # 06 12 34 56 78, 01.23.45.67.89
+    r"(?<!\d[.,:/-])0[1-9](?:[ .-]\d{2}){4}(?![.-]?\d)",
+    # 030 1234567, 0171/1234567, (089) 123 456, 020 7946 0958
+    r"(?<!\d[.,:/-])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))(?:\d{5,8}|\d{3,4} \d{3,4}|\d{2,3}(?: \d{2}){2,3})",
+)
 # Numbers begin with a digit, plus or bracket; the rest begins where no word or address goes on.
 NUMBERS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d+])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ -]?(?:\(\d{2,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
+    "phone": rf"(?<![\d+])(?:{'|'.join(PHONES)})(?!\d)",
 }
 NAMES = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
