@@ -150,8 +150,11 @@ def repair_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
         turns[conversation].alias("conversation"), turns[turn].cast("long").alias("turn"),
         F.coalesce(turns[role], F.lit("")).alias("role"), F.coalesce(turns[text], F.lit("")).alias("text"))
     whole = rows.groupBy("conversation").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"),
+        F.max("turn").alias("last"), F.min("turn").alias("first"),
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    numbers = F.size(F.array_distinct(F.filter("turns.turn", lambda t: t.isNotNull())))
+    whole = whole.select("conversation", F.coalesce(F.col("last") - F.col("first") + 1 - numbers, F.lit(0)).cast(
+        "long").alias("gaps"), "turns")
     kind = turns.schema[conversation].dataType.simpleString()
     return whole.mapInArrow(_repair, (
         f"conversation {kind}, gaps long, {', '.join(f'{c} long' for c in _COUNTS)}, audit string, "
