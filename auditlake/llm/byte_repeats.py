@@ -109,7 +109,8 @@ def pieces(data: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> Iter
         first = np.repeat(first, cuts) + step * length
         last = np.minimum(np.repeat(last, cuts), first + length - 1)
         if len(first):
-            yield Pieces(at, hashes, first, last, anchor[first], length)
+            # Least hashes are small numbers; mixed again, they spread over all tasks.
+            yield Pieces(at, hashes, first, last, mix(anchor[first]), length)
 
 
 def refine(order: np.ndarray, rank: np.ndarray, places: np.ndarray, then: np.ndarray) -> np.ndarray:
