@@ -274,18 +274,27 @@ DAILY_AUDIT_LOAD_SQL = AUDIT_ROWS_SQL
 
 # --- feed_audit_load --------------------------------------------------------
 
-def feed_events(read_pages: DataFrame) -> DataFrame:
-    """One record per event of the readable pages, with its fields as text.
+def feed_records(read_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One record per event object of the readable pages, its fields as text, with its EventId.
 
-    Of an Id's copies the earliest landed one counts (ties: least page_id, then position).
-    Records without an Id are one event per distinct content.
+    Records without an Id are one event per distinct content. ``keep`` names further columns of
+    the page to carry along.
     """
-    records = unnest_events(read_pages, keep=("landed_at",)).withColumn(
+    records = unnest_events(read_pages, keep=("landed_at", *keep)).withColumn(
         "extras", F.array_sort(F.map_entries("extras")))
-    content = records.drop("chain_id", "seq", "position")
-    first = Window.partitionBy("_event").orderBy("landed_at", "page_id", "position")
-    return (records.withColumn("_event", event_id(content))
-            .withColumn("_copy", F.row_number().over(first)).where("_copy = 1").select(*content.columns))
+    return records.withColumn(EVENT_ID, event_id(records.drop("chain_id", "seq", "position", *keep)))
+
+
+def first_copies(records: DataFrame) -> DataFrame:
+    """Of each event's records the earliest landed one (ties: least page_id, then position)."""
+    first = Window.partitionBy(EVENT_ID).orderBy("landed_at", "page_id", "position")
+    return records.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop(
+        "_copy", EVENT_ID, "chain_id", "seq", "position")
+
+
+def feed_events(read_pages: DataFrame) -> DataFrame:
+    """The events of the readable pages, one record each."""
+    return first_copies(feed_records(read_pages))
 
 
 def feed_audit_load(spark: SparkSession, pages: DataFrame, datasets: DataFrame, capacities: DataFrame,

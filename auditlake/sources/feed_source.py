@@ -26,7 +26,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 PAGE_SCHEMA = ("page_id bigint, chain_id bigint, seq int, request_uri string, "
                "status_code int, landed_at timestamp, body string")
@@ -53,7 +53,7 @@ class SlicePartition(InputPartition):
 
 
 class FeedReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, end: str | None = None):
         self.options = options
         self.base_uri = options["baseUri"]
         self.transport = options.get("transport", "http")
@@ -62,13 +62,16 @@ class FeedReader(DataSourceReader):
         self.max_retries = int(options.get("maxRetries", "3"))
         self.timeout = float(options.get("timeoutSeconds", "60"))
         self.start = dt.datetime.fromisoformat(options["start"])
-        self.end = dt.datetime.fromisoformat(options["end"])
+        self.end = dt.datetime.fromisoformat(end or options["end"])
 
     def partitions(self):
-        slices, t, i = [], self.start, 0
+        return self.slices(self.start, self.end)
+
+    def slices(self, start: dt.datetime, end: dt.datetime) -> list[SlicePartition]:
+        slices, t, i = [], start, 0
         step = dt.timedelta(hours=self.slice_hours)
-        while t < self.end:
-            nxt = min(t + step, self.end)
+        while t < end:
+            nxt = min(t + step, end)
             slices.append(SlicePartition(i, t.isoformat(), nxt.isoformat()))
             t, i = nxt, i + 1
         return slices
@@ -114,6 +117,29 @@ class FeedReader(DataSourceReader):
             seq += 1
 
 
+class FeedStreamReader(FeedReader, DataSourceStreamReader):
+    """The feed as a stream whose offset is the time up to which pages have been fetched.
+
+    A slice is fetched once it has ended and ``delayMinutes`` have passed, so a stream that
+    stops resumes with the first slice not fetched yet. With ``end`` the stream stops there.
+    """
+
+    def __init__(self, options: dict):
+        super().__init__(options, options.get("end", dt.datetime.max.isoformat()))
+        self.delay = dt.timedelta(minutes=float(options.get("delayMinutes", "60")))
+
+    def initialOffset(self) -> dict:
+        return {"until": self.start.isoformat()}
+
+    def latestOffset(self) -> dict:
+        ready = min(self.end, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - self.delay)
+        whole = max(0, int((ready - self.start).total_seconds() // 3600) // self.slice_hours)
+        return {"until": (self.start + whole * dt.timedelta(hours=self.slice_hours)).isoformat()}
+
+    def partitions(self, start: dict, end: dict):
+        return self.slices(dt.datetime.fromisoformat(start["until"]), dt.datetime.fromisoformat(end["until"]))
+
+
 def chain_number(start: dt.datetime, end: dt.datetime) -> int:
     """Id of the paged request for [start, end): the same whenever it is fetched.
 
@@ -143,6 +169,20 @@ class FeedDataSource(DataSource):
     def reader(self, schema):
         return FeedReader(self.options)
 
+    def streamReader(self, schema):
+        return FeedStreamReader(self.options)
+
+
+def follow_activity_feed(spark, base_uri: str, start: str, **options):
+    """The feed's pages from ``start`` on as a stream, one task per time slice.
+
+    ``options`` are those of the source: transport, root, token, sliceHours, delayMinutes and,
+    for a stream that ends, end.
+    """
+    spark.dataSource.register(FeedDataSource)
+    return (spark.readStream.format("auditlake_feed").option("baseUri", base_uri).option("start", start)
+            .options(**options).load())
+
 
 def scan_activity_feed(spark, base_uri: str, start: str, end: str, transport: str = "http",
                        token: str | None = None, slice_hours: int = 24, root: str | None = None):

@@ -10,6 +10,8 @@ DATASET_CATALOG = "dataset_catalog"
 REPORT_CATALOG = "report_catalog"
 CAPACITY_CATALOG = "capacity_catalog"
 AUDIT_LOG = "audit_log"
+AUDIT_MIRROR = "audit_mirror"
+METADATA_RESPONSES = "metadata_responses"
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -20,3 +22,9 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a landed table. Filters and column choices made later reach the scan."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def table_stream_path(source_dir: str, name: str) -> str:
+    """Path pattern a file stream reads a landed table from: the table's Parquet
+    file, or every file of its folder."""
+    return f"{source_dir.rstrip('/')}/{name}.parquet*"

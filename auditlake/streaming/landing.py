@@ -39,7 +39,7 @@ from auditlake.sources.audit_store import (
     append_audit_table, create_audit_table, scan_audit_table,
 )
 from auditlake.sources.tables import (
-    ACTIVITY_EVENTS, CAPACITY_CATALOG, DATASET_CATALOG, read_table,
+    ACTIVITY_EVENTS, CAPACITY_CATALOG, DATASET_CATALOG, read_table, table_stream_path,
 )
 
 EVENT_DAY = "event_day"
@@ -401,12 +401,6 @@ def start_incremental_audit_load(spark: SparkSession, landing_path: str, dataset
 
 # --- jobs over a source folder ----------------------------------------------
 
-def table_stream_path(source_dir: str, name: str) -> str:
-    """Path pattern a file stream reads a landed table from: the table's Parquet
-    file, or every file of its folder."""
-    return f"{source_dir.rstrip('/')}/{name}.parquet*"
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
