@@ -27,12 +27,13 @@ from auditlake.schema import (
 )
 from auditlake.session import new_work_path
 from auditlake.sources.audit_store import (
-    append_audit_jdbc, append_audit_table, create_audit_table, fits_width, scan_audit_table,
-    width_rejects,
+    append_audit_jdbc, append_audit_table, append_unlisted, create_audit_table, fits_width,
+    scan_audit_table, width_rejects,
 )
 from auditlake.sources.feed import first_landings, unnest_events, with_page_reading
+from auditlake.sources.metadata_lists import catalog, load_metadata_lists, read_snapshots
 from auditlake.sources.tables import (
-    ACTIVITY_EVENTS, CAPACITY_CATALOG, DATASET_CATALOG, FEED_PAGES, REPORT_CATALOG, read_table,
+    ACTIVITY_EVENTS, CAPACITY_CATALOG, DATASET_CATALOG, FEED_PAGES, METADATA_RESPONSES, REPORT_CATALOG, read_table,
 )
 
 DEFAULT_AUDIT_DAY = "2024-03-15"
@@ -207,7 +208,7 @@ def daily_audit_load(spark: SparkSession, records: DataFrame, datasets: DataFram
     """
     create_audit_table(spark, table_path)
     if quarantine_path:
-        unparseable_creation_times(records).write.mode("append").parquet(quarantine_path)
+        append_unlisted(unparseable_creation_times(records), quarantine_path)
     if conflicts_path:
         latest = {"dataset": latest_snapshot(datasets), "capacity": latest_snapshot(capacities)}
         key_conflicts(latest).write.mode("append").parquet(conflicts_path)
@@ -310,21 +311,49 @@ def feed_audit_load(spark: SparkSession, pages: DataFrame, datasets: DataFrame,
     read = with_page_reading(first_landings(pages, ["page_id"]))
     events = feed_events(read)
     if quarantine_path:
-        (read.where("reason is not null").select("page_id", "chain_id", "seq", "status_code", "reason", "landed_at")
-         .write.mode("append").parquet(f"{quarantine_path}/pages"))
-        (events.where(parse_event_time("CreationTime").isNull())
-         .write.mode("append").parquet(f"{quarantine_path}/records"))
+        append_unlisted(read.where("reason is not null").select(
+            "page_id", "chain_id", "seq", "status_code", "reason", "landed_at"), f"{quarantine_path}/pages")
+        append_unlisted(events.where(parse_event_time("CreationTime").isNull()), f"{quarantine_path}/records")
     rows = audit_rows(events, datasets, capacities, load_days, deduplicated=True)
     return LoadReport(append_new_events(spark, rows, table_path, load_days), load_days, quarantine_path, None)
 
 
+def feed_days(pages: DataFrame) -> list:
+    """The UTC days of all events in the pages."""
+    return _load_days(unnest_events(with_page_reading(first_landings(pages, ["page_id"])), ["CreationTime"]), None)
+
+
 def feed_audit_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every day found in the landed feed pages into a new audit table; return its rows."""
     root = new_work_path(spark, "feed-load")
     pages = read_table(spark, source_dir, FEED_PAGES)
-    days = _load_days(unnest_events(with_page_reading(first_landings(pages, ["page_id"])), ["CreationTime"]), None)
     feed_audit_load(spark, pages, read_table(spark, source_dir, DATASET_CATALOG),
-                    read_table(spark, source_dir, CAPACITY_CATALOG), f"{root}/audit", days, f"{root}/quarantine")
+                    read_table(spark, source_dir, CAPACITY_CATALOG), f"{root}/audit", feed_days(pages), f"{root}/quarantine")
+    return scan_audit_table(spark, f"{root}/audit")
+
+
+# --- service_response_load --------------------------------------------------
+
+def service_response_load(spark: SparkSession, pages: DataFrame, responses: DataFrame, root: str,
+                          days=None) -> LoadReport:
+    """From stored service responses to metadata snapshots and enriched audit rows, below ``root``.
+
+    ``pages`` answer requests to the activity feed, ``responses`` those for the lists of datasets,
+    reports and capacities. Events take their metadata from the latest complete snapshot of each
+    list. Without ``days`` the UTC day before today is loaded. A rerun adds nothing.
+    """
+    load_metadata_lists(spark, responses, f"{root}/snapshots", f"{root}/aside")
+    snapshots = read_snapshots(spark, f"{root}/snapshots")
+    return feed_audit_load(
+        spark, pages, catalog(snapshots, "datasets", DATASET_AUDIT_COLUMNS),
+        catalog(snapshots, "capacities", CAPACITY_AUDIT_COLUMNS), f"{root}/audit", days, f"{root}/quarantine")
+
+
+def service_response_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every day found in the stored responses into new tables; return the audit rows."""
+    root = new_work_path(spark, "service-load")
+    pages = read_table(spark, source_dir, FEED_PAGES)
+    service_response_load(spark, pages, read_table(spark, source_dir, METADATA_RESPONSES), root, feed_days(pages))
     return scan_audit_table(spark, f"{root}/audit")
 
 

@@ -54,6 +54,12 @@ def append_audit_table(df: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy(ACTIVITY_DATE).parquet(path))
 
 
+def append_unlisted(rows: DataFrame, path: str) -> None:
+    """Append the rows that the list at ``path`` lacks, so that a rerun doesn't repeat them."""
+    rows.limit(0).write.mode("append").parquet(path)
+    rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(path)).write.mode("append").parquet(path)
+
+
 def overwrite_days(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Replace the partitions of the days present in ``df``; other days stay untouched."""
     cols = [f.name for f in schema.fields]
