@@ -13,8 +13,8 @@ alone is mostly too much for sets that share no more than a popular passage.
 Sets that share a signature are compared on their whole texts. Equal sets are merged
 first. Each set then meets one of its partners, which mostly connects all that belong
 together; only pairs that are still apart afterwards are compared as well. Members of a
-large group are paired with a few others each; those that this leaves apart meet everyone
-outside their own component.
+large group are paired with a few others each, then with the group's centre. Their distances
+from the centre rule out nearly all pairs that this leaves apart.
 """
 
 from __future__ import annotations
@@ -239,21 +239,16 @@ def candidates(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
                 sets.append(value)
                 sizes.append(size.astype(np.int32))
             signature, own, ranks, sets, sizes = map(np.concatenate, (signature, own, ranks, sets, sizes))
-            rows: dict[str, list] = {c: [] for c in ("owner", "signatures", "ranks", "members", "sets", "sizes")}
+            rows: dict[str, list] = {c: [] for c in ("owner", "signatures", "ranks", "sets", "sizes")}
             for owner, part in split_by_owner(signature, owners):
-                # Sets are listed once per row; signatures refer to them.
-                used, member = np.unique(own[part], return_inverse=True)
                 rows["owner"].append(owner)
-                for name, values in (("signatures", signature[part]), ("ranks", ranks[part]),
-                                     ("members", member.astype(np.uint32)), ("sets", sets[used]), ("sizes", sizes[used])):
-                    rows[name].append(pack(values))
+                for name, values in (("signatures", signature), ("ranks", ranks), ("sets", sets[own]), ("sizes", sizes[own])):
+                    rows[name].append(pack(values[part]))
             yield pa.RecordBatch.from_pydict(rows, pa.schema(
                 [("owner", pa.int32()), *[(c, pa.binary()) for c in list(rows)[1:]]]))
 
     def meet(table: pa.Table) -> pa.Table:
-        members = unpack(table["members"], np.uint32)
-        own, size = (np.concatenate([x[m] for x, m in zip(unpack(table[c], kind), members)])
-                     for c, kind in (("sets", np.int64), ("sizes", np.int32)))
+        own, size = (np.concatenate(unpack(table[c], kind)) for c, kind in (("sets", np.int64), ("sizes", np.int32)))
         pairs, group, member, differing = _groups(
             np.concatenate(unpack(table["signatures"], np.uint64)), own, size,
             np.concatenate(unpack(table["ranks"], np.uint16)), percent)
@@ -262,15 +257,20 @@ def candidates(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
             "differing": pa.chunked_array([pa.nulls(pairs.shape[1], pa.int32()), pa.array(differing.astype(np.int32))])})
 
     return (docs.select("text")
-            .mapInArrow(state, "owner int, signatures binary, ranks binary, members binary, sets binary, sizes binary")
+            .mapInArrow(state, "owner int, signatures binary, ranks binary, sets binary, sizes binary")
             .groupBy("owner").applyInArrow(meet, "a long, b long, differing int"))
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs``, ids in ``docs``, whose whole texts are similar enough."""
+    return compared(docs, pairs, percent).where("linked").select("a", "b")
+
+
+def compared(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` with ``apart``, the members in only one of the two sets, and whether they link."""
     def compare(batches):
         for batch in batches:
-            linked = []
+            apart, linked = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
             for at in range(0, len(batch), 64):
                 part = batch.slice(at, 64)
                 sets = []
@@ -281,9 +281,11 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 both = np.sort(np.concatenate(sets))
                 shared = np.bincount((both[1:][both[1:] == both[:-1]] >> BITS).astype(np.int64), minlength=len(part))
                 total = np.bincount((both >> BITS).astype(np.int64), minlength=len(part))
+                apart.append(total - 2 * shared)
                 linked.append(100 * shared >= percent * (total - shared))
-            keep = pa.array(np.concatenate([np.zeros(0, bool), *linked]))
-            yield batch.select(["a", "b"]).filter(keep)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(np.concatenate(apart)), pa.array(np.concatenate(linked))],
+                ["a", "b", "apart", "linked"])
 
     pairs = pairs.checkpoint()
     few = pairs.count() <= MOST_PAIRS
@@ -295,7 +297,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     first = docs.join(sent(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
     second = docs.join(sent(pairs), docs["id"] == pairs["b"]).select("a", "b", F.col("text").alias("text_b"))
     return (second.join(first.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, apart long, linked boolean"))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -320,6 +322,46 @@ def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
+def _in_parts(crowds: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the crowds that are not one component yet, with the component most members are in."""
+    placed = (crowds.join(labels.select(F.col("id").alias("first"), "component"), "first", "left")
+              .withColumn("component", F.coalesce("component", "first")))
+    parts = (placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
+             .groupBy("signature").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+             .where("parts > 1").drop("parts"))
+    return placed.join(parts, "signature")
+
+
+def _join_crowds(docs: DataFrame, crowds: DataFrame, links: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Labels after linking the members of large groups, without comparing everybody with everybody.
+
+    Each main component has a centre, the set with most links. All members are compared with it,
+    one comparison each, which links most of them. Two sets differ at least by the difference of
+    their distances from the centre, so the rest can link only where these are close, and where
+    cells and ranks allow it too.
+    """
+    ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id")))
+    centres = (ends.groupBy("id").agg(F.count("*").alias("n")).join(labels, "id")
+               .groupBy("component").agg(F.max_by("id", F.struct("n", "id")).alias("centre")))
+    centred = (_in_parts(crowds, labels).join(centres.withColumnRenamed("component", "main"), "main", "left")
+               .withColumn("centre", F.coalesce("centre", "main")).drop("main", "component").checkpoint())
+    spokes = compared(docs, centred.where("first != centre").select(F.col("centre").alias("a"), F.col("first").alias("b")).distinct(),
+                      percent).checkpoint()
+    links = links.union(spokes.where("linked").select("a", "b"))
+    labels = _components(links)
+    distance = spokes.select(F.col("a").alias("centre"), F.col("b").alias("first"), "apart")
+    members = (_in_parts(centred.join(distance, ["centre", "first"], "left").withColumn("apart", F.coalesce("apart", F.lit(0))), labels)
+               .checkpoint())
+    total = F.col("x.size") + F.col("y.size")
+    more = (members.where("component != main").alias("x").join(members.alias("y"), "signature")
+            .where((F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
+                   & ((100 + percent) * F.abs(F.col("x.apart") - F.col("y.apart")) <= (100 - percent) * total)
+                   & ((100 + percent) * (F.col("x.differing") + F.col("y.differing")) <= (100 - percent) * total))
+            .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b"))
+            .distinct().checkpoint())
+    return labels if more.isEmpty() else _components(links.union(similar_pairs(docs, more, percent)))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id) for every row of ``docs``.
@@ -359,25 +401,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     crowds = found.where("differing is not null").select(
         F.col("a").alias("signature"), F.col("b").alias("set"), "differing")
     if not crowds.isEmpty():
-        # Most of a crowd is one component by now. Whoever is not meets everyone outside its own.
-        placed = (crowds.join(sets.drop("copies"), "set")
-                  .join(labels.select(F.col("id").alias("first"), "component"), "first", "left")
-                  .select("signature", "first", "size", "differing", *CELLS,
-                          F.coalesce("component", "first").alias("component"))
-                  .checkpoint())
-        largest = (placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
-                   .groupBy("signature").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
-                   .where("parts > 1"))
-        apart = placed.join(largest, "signature")
-        more = (apart.where("component != main").alias("x").join(apart.alias("y"), "signature")
-                .where((F.col("x.component") != F.col("y.component"))
-                       & _may_link("x", "y", percent)
-                       & ((100 + percent) * (F.col("x.differing") + F.col("y.differing"))
-                          <= (100 - percent) * (F.col("x.size") + F.col("y.size"))))
-                .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b"))
-                .distinct().checkpoint())
-        if not more.isEmpty():
-            labels = _components(links.union(similar_pairs(docs, more, percent)))
+        labels = _join_crowds(docs, crowds.join(sets.drop("copies"), "set").drop("set"), links, labels, percent)
     # Only sets with copies or links need a name; all other rows stand for themselves.
     names = (sets.join(labels.select(F.col("id").alias("first"), "component"), "first", "left")
              .where("copies > 1 or component is not null")
