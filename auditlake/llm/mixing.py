@@ -68,6 +68,10 @@ def _copies(rate: Column, seed: Column, key: Column) -> Column:
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
+# Columns that the mix adds.
+MADE = ("size", "source_size", "target", "copies")
+
+
 def source_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                 max_repeats: float = MAX_REPEATS, seeds: int = SEEDS) -> DataFrame:
     """(source, source_size, target, rate, seed), one row per source of ``sizes`` (key, source, size)."""
@@ -96,8 +100,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     an empty table.
     """
     checkpoint_root(docs.sparkSession)
-    made = ("size", "source_size", "target", "copies")
-    own = [c for c in docs.columns if c not in made]
+    own = [c for c in docs.columns if c not in MADE]
     sizes = docs.select(docs[key].alias("key"), docs[source].alias("source"),
                         word_count(docs[text]).alias("size")).checkpoint()
     plan = source_plan(sizes, weights, max_repeats, seeds).select(
@@ -110,9 +113,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with its own columns only."""
-    return (mix_sources(docs, **options).where("copies > 0")
+    clashing = {c: f"_own_{c}" for c in docs.columns if c in MADE}
+    return (mix_sources(docs.withColumnsRenamed(clashing), **options).where("copies > 0")
             .withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-            .select(*docs.columns))
+            .select(*[F.col(clashing.get(c, c)).alias(c) for c in docs.columns]))
 
 
 def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ PERCENT = 80
 # Groups up to this size are paired directly; members of larger ones first meet a few others.
 CROWD = 16
 CROWD_PARTNERS = 3
+# Rounds in which two components try a single pair.
+ROUNDS = 2
 # Most 5-grams that are told to all tasks as common (8 bytes each).
 COMMON = 1 << 18
 # Up to so many pairs (16 bytes each) are sent to all tasks; more are joined by shuffling.
@@ -316,10 +318,11 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The (a, b) of ``pairs`` whose ids are in different components."""
+    """The (a, b) of ``pairs`` whose ids are in different components, with these as of_a and of_b."""
     for side in ("a", "b"):
         pairs = pairs.join(labels.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
-    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    return (pairs.withColumn("of_a", F.coalesce("of_a", "a")).withColumn("of_b", F.coalesce("of_b", "b"))
+            .where("of_a != of_b"))
 
 
 def _in_parts(crowds: DataFrame, labels: DataFrame) -> DataFrame:
@@ -394,8 +397,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     tried = pairs.groupBy("b").agg(F.min_by("a", F.xxhash64("a", "b")).alias("a")).select("a", "b").checkpoint()
     links = similar_pairs(docs, tried, percent).checkpoint()
     labels = _components(links)
-    untried = _still_apart(pairs.join(tried, ["a", "b"], "left_anti"), labels).checkpoint()
-    if not untried.isEmpty():
+    for last in (False,) * ROUNDS + (True,):
+        # One link joins two components, so they try one pair at a time before all that are left.
+        untried = _still_apart(pairs, labels).join(tried, ["a", "b"], "left_anti")
+        if not last:
+            untried = untried.groupBy("of_a", "of_b").agg(F.min_by(F.struct("a", "b"), F.xxhash64("a", "b")).alias("pair")).select("pair.*")
+        untried = untried.select("a", "b").checkpoint()
+        if untried.isEmpty():
+            break
+        tried = tried.union(untried)
         links = links.union(similar_pairs(docs, untried, percent)).checkpoint()
         labels = _components(links)
     crowds = found.where("differing is not null").select(

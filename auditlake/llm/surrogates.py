@@ -12,6 +12,8 @@ Everything is a DataFrame expression; texts without personal data are never move
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,8 @@ ANY = (rf"(?<![\p{{L}}\p{{N}}._%+-])(?:{'|'.join(NAMES.values())})"
 # Every entity has a digit, an @ or a title; texts without any are told apart faster.
 SIGN = rf"[0-9@]|(?=[MHFSDPГ])(?:{_TITLE})\.? \p{{Lu}}"
 MOST_ROUNDS = 20
+# Country codes by length: 1 and 7, those of two digits, and three digits for all others.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _kind(value: Column) -> Column:
@@ -79,7 +83,7 @@ def _canonical(kind: Column, value: Column) -> Column:
     """What all spellings of one entity have in common."""
     return (F.when(kind == "email", F.lower(value))
             .when(kind == "person", F.lower(F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", "")))
-            .when(kind == "ip", value).otherwise(F.regexp_replace(value, r"\D", "")))
+            .when(kind == "ip", value).otherwise(F.regexp_replace(value, r"(?!^\+)\D", "")))
 
 
 def _digit(digest: Column, at: Column | int) -> Column:
@@ -106,8 +110,10 @@ def _surname(digest: Column, script: str) -> Column:
 
 def _surrogate(kind: Column, canonical: Column, group: Column, digest: Column, attempt: Column) -> Column:
     """The surrogate of a canonical entity; numbers are bare digits that take each spelling's layout."""
+    # A number keeps its country code, or else its first digit.
+    kept = F.greatest(F.length(F.regexp_extract(canonical, COUNTRY_CODE, 0)), F.lit(1))
     digits = F.array_join(F.transform(F.sequence(F.lit(1), F.length(canonical)), lambda i: F.when(
-        i == 1, F.substring(canonical, 1, 1)).otherwise((_digit(digest, i) % 10).cast("string"))), "")
+        i <= kept, F.substring(canonical, i, F.lit(1))).otherwise((_digit(digest, i) % 10).cast("string"))), "")
     local = F.substring_index(canonical, "@", 1)
     letters = F.array_join(F.transform(F.split(local, ""), lambda c, i: F.when(
         c.rlike(r"\d"), (_digit(digest, i % 28) % 10).cast("string")).when(
@@ -127,7 +133,7 @@ def _surrogate(kind: Column, canonical: Column, group: Column, digest: Column, a
 
 def _group(value: Column) -> Column:
     """Script and gender of a titled name."""
-    title = F.regexp_extract(value, rf"^({_TITLE})", 1)
+    title = F.regexp_extract(value, rf"^({_TITLE})\.? ", 1)
     gender = F.when(title.isin(*MALE_TITLES), "male").when(title.isin(*FEMALE_TITLES), "female").otherwise("neutral")
     return F.concat(F.when(value.rlike(r"\p{IsCyrillic}+\z"), "cyrillic").otherwise("latin"), F.lit(" "), gender)
 
@@ -164,22 +170,37 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 
 def _laid_out(value: Column, surrogate: Column) -> Column:
     """The surrogate in this spelling's layout: its digits in place of the value's, or after its title."""
-    kind = _kind(value)
+    kind, digits = _kind(value), F.replace(surrogate, F.lit("+"), F.lit(""))
     numbers = F.aggregate(
         F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")),
         lambda acc, c: F.when(c.rlike(r"\d"), F.struct(
-            F.concat(acc["text"], F.substring(surrogate, acc["at"], F.lit(1))).alias("text"), (acc["at"] + 1).alias("at")))
+            F.concat(acc["text"], F.substring(digits, acc["at"], F.lit(1))).alias("text"), (acc["at"] + 1).alias("at")))
         .otherwise(F.struct(F.concat(acc["text"], c).alias("text"), acc["at"].alias("at"))), lambda acc: acc["text"])
     return (F.when(kind.isin("card", "phone"), numbers)
             .when(kind == "person", F.concat(F.regexp_extract(value, rf"^(?:{_TITLE})\.? ", 0), surrogate))
             .otherwise(surrogate))
 
 
+def _without_title(value: Column) -> Column:
+    return F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", "")
+
+
+def _mentions(names: Column, piece: Column) -> Column:
+    """A piece of text with later mentions of known names replaced, whole names before surnames."""
+    def whole_word(text: Column, old: Column, new: Column) -> Column:
+        return F.regexp_replace(text, F.concat(F.lit(r"(?<![\p{L}\p{N}'-])"), old, F.lit(r"(?![\p{L}\p{N}-])")), new)
+
+    full = F.aggregate(names, piece, lambda text, n: whole_word(text, n["old"], n["new"]))
+    return F.aggregate(names, full, lambda text, n: whole_word(
+        text, F.substring_index(n["old"], " ", -1), F.substring_index(n["new"], " ", -1)))
+
+
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row with its personal data replaced, and ``n_entities``, the number of replacements.
 
     ``secret`` decides the surrogates; the same secret gives the same ones for the same
-    corpus. All columns are kept, one named ``n_entities`` is replaced. Null texts stay
+    corpus. A name is known by its title; other mentions of it in the same row, or of its
+    surname alone, are replaced as well. All columns are kept, one named ``n_entities`` is replaced. Null texts stay
     null with 0 entities. Rows may repeat: equal texts under equal keys change alike.
     """
     own = [c for c in docs.columns if c != "n_entities"]
@@ -193,20 +214,27 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     entities = found.groupBy("kind", "canonical").agg(
         F.min(F.when(F.col("kind") == "person", _group(F.col("_value"))).otherwise("")).alias("names"))
     replaced = (found.join(assign_surrogates(entities, secret), ["kind", "canonical"])
-                .groupBy("_key", "_text").agg(F.array_sort(F.collect_list(F.struct(
-                    "_at", _laid_out(F.col("_value"), F.col("surrogate")).alias("new")))).alias("_new")))
+                .groupBy("_key", "_text").agg(
+                    F.array_sort(F.collect_list(F.struct("_at", _laid_out(F.col("_value"), F.col("surrogate")).alias("new")))).alias("_new"),
+                    F.sort_array(F.collect_set(F.when(F.col("kind") == "person", F.struct(
+                        F.length("_value").alias("size"), _without_title(F.col("_value")).alias("old"),
+                        F.col("surrogate").alias("new")))), asc=False).alias("_names")))
     # The pattern's matches and the pieces between them alternate; matches are exchanged.
     changed = docs.where(has_any).join(
         replaced, docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_text")))
     pieces = F.zip_with(F.split(docs[text], ANY), "_new", lambda piece, new: F.concat(
-        piece, F.coalesce(new["new"], F.lit(""))))
+        _mentions(F.col("_names"), piece), F.coalesce(new["new"], F.lit(""))))
     return (changed.select(*[F.array_join(pieces, "").alias(c) if c == text else docs[c] for c in own],
                            F.size("_new").cast("long").alias("n_entities"))
             .union(docs.where(~has_any).withColumn("n_entities", F.lit(0).cast("long"))))
 
 
 def surrogate_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's text with personal data replaced by surrogates."""
+    """Every document's text with personal data replaced by surrogates.
+
+    Without ``spark.auditlake.surrogateSecret`` each run draws a secret of its own, so nobody can
+    test guesses, and surrogates differ from run to run.
+    """
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    secret = spark.conf.get("spark.auditlake.surrogateSecret", "auditlake")
+    secret = spark.conf.get("spark.auditlake.surrogateSecret", None) or token_hex(32)
     return replace_personal_data(docs, secret)
