@@ -7,6 +7,7 @@ read again before the next stage. All but the last keep the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlake.llm.decontamination import find_leaks
 from auditlake.llm.mixing import mixed_documents
@@ -22,13 +23,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
     labels = read_table(spark, source_dir, "labels")
     toxic_words = toxic_words_from_labels(docs, labels)
     rules = rules_from_labels(docs, labels, toxic_words)
-    return apply_rules(with_statistics(docs, toxic_words=toxic_words), rules).where("kept").select(*docs.columns)
+    # Statistics must not overwrite the corpus's own columns.
+    own = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    judged = apply_rules(with_statistics(docs.withColumnsRenamed(own), toxic_words=toxic_words), rules)
+    return judged.where("kept").select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the least doc_id."""
-    first = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of similar documents, keep the one with the least doc_id.
+
+    Documents without a doc_id are known by their text and come after all others. A document
+    that was delivered twice stays once.
+    """
+    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    first = near_duplicates(keyed, key="_key").where("component_id = _key").select("_key").distinct()
+    repeated = keyed.groupBy("_key").agg(F.count("*").alias("_n")).where("_n > 1").select("_key")
+    once = keyed.join(repeated, "_key", "left_anti")
+    again = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"])
+    return once.unionByName(again).join(first, "_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
