@@ -8,7 +8,6 @@ import json
 from pyspark.sql import functions as F
 
 from auditlake.plans import loads
-from auditlake.sources.audit_store import scan_audit_table
 from auditlake.sources.feed_source import follow_activity_feed, response_file_name, slice_request_uri
 from auditlake.sources.tables import CAPACITY_CATALOG, DATASET_CATALOG, FEED_PAGES, read_table
 from auditlake.streaming import feed
