@@ -286,14 +286,26 @@ def update_sessions(people: DataFrame, session_events_path: str, sessions_path:
     sessions are sessionized again, and the result replaces the touched
     sessions in the user buckets involved. A late event that bridges two
     sessions therefore merges them, and rerunning an update changes nothing.
+
+    ``staging_path`` belongs to this update alone. Once the new content of the
+    buckets is committed there, a rerun only puts it in place: buckets that a
+    crash left half replaced no longer hold all sessions to start from.
     """
     spark = people.sparkSession
+    if not _committed(spark, staging_path):
+        _stage_sessions(people, session_events_path, sessions_path, staging_path, gap_seconds)
+    (spark.read.schema(SESSION_SCHEMA).parquet(staging_path).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(USER_BUCKET).parquet(sessions_path))
+
+
+def _stage_sessions(people: DataFrame, session_events_path: str, sessions_path: str,
+                    staging_path: str, gap_seconds: int) -> None:
+    """Store the new events and write the full new content of their user buckets to staging."""
+    spark = people.sparkSession
     _append_unseen(people, session_events_path, SESSION_EVENT_SCHEMA, USER_BUCKET,
                    [USER_BUCKET, EVENT_KEY])
     # One value per touched bucket: at most SESSION_USER_BUCKETS.
     buckets = [r[0] for r in people.select(USER_BUCKET).distinct().collect()]
-    if not buckets:
-        return
     gap = F.lit(gap_seconds * 1_000_000)
     spans = people.groupBy("user").agg(F.min("event_time").alias("_lo"),
                                        F.max("event_time").alias("_hi"))
@@ -323,8 +335,6 @@ def update_sessions(people: DataFrame, session_events_path: str, sessions_path:
                        "left_anti")
     merged = kept.unionByName(redone.select(*[f.name for f in SESSION_SCHEMA.fields]))
     merged.write.mode("overwrite").parquet(staging_path)
-    (spark.read.schema(SESSION_SCHEMA).parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(USER_BUCKET).parquet(sessions_path))
 
 
 def start_user_sessions(spark: SparkSession, landing_path: str, store_path: str,

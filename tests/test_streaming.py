@@ -131,6 +131,27 @@ def test_late_event_bridges_two_sessions(spark, tmp_path):
     assert got == [("u", "2024-03-01T10:00:00", 3, 2), ("v", "2024-03-01T10:20:00", 1, 0)]
 
 
+def test_sessions_survive_a_crash_while_buckets_are_replaced(spark, tmp_path):
+    events, sessions = str(tmp_path / "e"), str(tmp_path / "s")
+    st._ensure(spark, events, st.SESSION_EVENT_SCHEMA, st.USER_BUCKET)
+    st._ensure(spark, sessions, st.SESSION_SCHEMA, st.USER_BUCKET)
+    st.update_sessions(_people(spark, [("u", "2024-03-01T10:00:00", "r1", "a")]), events, sessions,
+                       str(tmp_path / "stage1"))
+    later = _people(spark, [("u", "2024-03-05T10:00:00", "r1", "b")])
+    st.update_sessions(later, events, sessions, str(tmp_path / "stage2"))
+    want = spark_rows(st.read_sessions(spark, sessions))
+    assert len(want) == 2
+    # The crash came after the old files of the bucket were gone and before the new ones came.
+    for part in (tmp_path / "s").glob(f"{st.USER_BUCKET}=*/*.parquet"):
+        part.unlink()
+    assert st.read_sessions(spark, sessions).count() == 0
+    st.update_sessions(later, events, sessions, str(tmp_path / "stage2"))
+    assert spark_rows(st.read_sessions(spark, sessions)) == want
+    # A batch without people changes nothing.
+    st.update_sessions(later.limit(0), events, sessions, str(tmp_path / "stage3"))
+    assert spark_rows(st.read_sessions(spark, sessions)) == want
+
+
 def test_nothing_is_lost_when_the_clock_was_ahead(spark, landed, tmp_path):
     import json
 
