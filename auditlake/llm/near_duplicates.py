@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.packed import block_count, pack, split_by_owner, unpack
+from auditlake.llm.packed import block_count, pack_planes, split_by_owner, unpack_planes
 from auditlake.llm.words import Words, chunks, find, mix, run_hashes, run_starts
 from auditlake.operators.graph import bipartite_components
 from auditlake.session import checkpoint_root
@@ -46,6 +46,8 @@ SMALL = 512
 # A member of a set is kept as 52 bits of its hash below 12 bits for its text in a chunk.
 BITS = np.uint64(52)
 MEMBER = np.uint64((1 << 52) - 1)
+# Sets and signatures travel under the lower 40 bits of their hashes. Where two share these, more pairs are compared.
+SHORT = (1 << 40) - 1
 CELLS = [f"cells_{k}" for k in range(8)]
 
 
@@ -213,7 +215,10 @@ def _groups(signature: np.ndarray, own: np.ndarray, size: np.ndarray, differing:
 
 
 def candidates(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(a, b, differing): pairs of sets to compare; with ``differing``, set b is in large group a."""
+    """(a, b, differing): pairs of sets to compare; with ``differing``, set b is in large group a.
+
+    Sets are named by the lower 40 bits of their hashes.
+    """
     owners = block_count(docs, "text")
 
     def state(batches):
@@ -242,16 +247,17 @@ def candidates(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
             rows: dict[str, list] = {c: [] for c in ("owner", "signatures", "ranks", "sets", "sizes")}
             for owner, part in split_by_owner(signature, owners):
                 rows["owner"].append(owner)
-                for name, values in (("signatures", signature), ("ranks", ranks), ("sets", sets[own]), ("sizes", sizes[own])):
-                    rows[name].append(pack(values[part]))
+                for name, values in (("signatures", signature & np.uint64(SHORT)), ("ranks", ranks),
+                                     ("sets", sets[own] & SHORT), ("sizes", sizes[own])):
+                    rows[name].append(pack_planes(values[part]))
             yield pa.RecordBatch.from_pydict(rows, pa.schema(
                 [("owner", pa.int32()), *[(c, pa.binary()) for c in list(rows)[1:]]]))
 
     def meet(table: pa.Table) -> pa.Table:
-        own, size = (np.concatenate(unpack(table[c], kind)) for c, kind in (("sets", np.int64), ("sizes", np.int32)))
-        pairs, group, member, differing = _groups(
-            np.concatenate(unpack(table["signatures"], np.uint64)), own, size,
-            np.concatenate(unpack(table["ranks"], np.uint16)), percent)
+        signature, own, size, ranks = (np.concatenate(unpack_planes(table[c], kind)) for c, kind in (
+            ("signatures", np.uint64), ("sets", np.int64), ("sizes", np.int32), ("ranks", np.uint16)))
+        owner = np.uint64(table["owner"][0].as_py())
+        pairs, group, member, differing = _groups(mix(signature | owner << np.uint64(40)), own, size, ranks, percent)
         return pa.table({
             "a": np.concatenate((pairs[0], group.view(np.int64))), "b": np.concatenate((pairs[1], member)),
             "differing": pa.chunked_array([pa.nulls(pairs.shape[1], pa.int32()), pa.array(differing.astype(np.int32))])})
@@ -300,12 +306,15 @@ def compared(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, apart long, linked boolean"))
 
 
+def _differing_cells(a: str, b: str) -> Column:
+    return sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in CELLS), F.lit(0))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and cells leave it open that two sets are similar enough."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    differ = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in CELLS), F.lit(0))
     return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-            & ((100 + percent) * differ <= (100 - percent) * (size_a + size_b)))
+            & ((100 + percent) * _differing_cells(a, b) <= (100 - percent) * (size_a + size_b)))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -380,18 +389,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                               + ", ".join(f"{c} long" for c in CELLS)).checkpoint()
     sets = members.where("n_shingles > 0").groupBy("set").agg(
         F.min("id").alias("first"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"),
-        *[F.max(c).alias(c) for c in CELLS])
+        *[F.max(c).alias(c) for c in CELLS]).withColumn("short", F.col("set").bitwiseAND(F.lit(SHORT)))
     found = candidates(docs, common_shingles(docs), percent).checkpoint()
 
     def named(pairs: DataFrame) -> DataFrame:
-        """Sets by the first id that has them, the lesser one as a."""
-        return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.set"))
-                .join(sets.alias("y"), F.col("b") == F.col("y.set")).where(_may_link("x", "y", percent))
-                .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b")).distinct())
+        """Sets by the first id that has them, the lesser one as a, with the share of cells in which they differ."""
+        return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.short"))
+                .join(sets.alias("y"), F.col("b") == F.col("y.short"))
+                .where(_may_link("x", "y", percent) & (F.col("x.first") != F.col("y.first")))
+                .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b"),
+                        (_differing_cells("x", "y") / (F.col("x.size") + F.col("y.size"))).alias("differ")).distinct())
 
     pairs = named(found.where("differing is null").select("a", "b").distinct()).checkpoint()
-    # One partner each, taken by hash so that no set is everyone's partner.
-    tried = pairs.groupBy("b").agg(F.min_by("a", F.xxhash64("a", "b")).alias("a")).select("a", "b").checkpoint()
+    # One partner each, the one that seems closest; ties by hash, so that no set is everyone's partner.
+    tried = (pairs.groupBy("b").agg(F.min_by("a", F.struct("differ", F.xxhash64("a", "b"))).alias("a"))
+             .select("a", "b").checkpoint())
     links = similar_pairs(docs, tried, percent).checkpoint()
     labels = _components(links)
     untried = _still_apart(pairs.join(tried, ["a", "b"], "left_anti"), labels).checkpoint()
@@ -399,9 +411,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         links = links.union(similar_pairs(docs, untried, percent)).checkpoint()
         labels = _components(links)
     crowds = found.where("differing is not null").select(
-        F.col("a").alias("signature"), F.col("b").alias("set"), "differing")
+        F.col("a").alias("signature"), F.col("b").alias("short"), "differing")
     if not crowds.isEmpty():
-        labels = _join_crowds(docs, crowds.join(sets.drop("copies"), "set").drop("set"), links, labels, percent)
+        labels = _join_crowds(docs, crowds.join(sets.drop("copies", "set"), "short").drop("short"), links, labels, percent)
     # Only sets with copies or links need a name; all other rows stand for themselves.
     names = (sets.join(labels.select(F.col("id").alias("first"), "component"), "first", "left")
              .where("copies > 1 or component is not null")

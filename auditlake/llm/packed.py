@@ -42,3 +42,13 @@ def pack(values: np.ndarray) -> bytes:
 
 def unpack(column: pa.ChunkedArray, dtype) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), dtype) for chunk in column.chunks for x in chunk]
+
+
+def pack_planes(values: np.ndarray) -> bytes:
+    """Like ``pack``, first bytes first, then second bytes and so on: bytes that are always 0 take no room once compressed."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack_planes(column: pa.ChunkedArray, dtype) -> list[np.ndarray]:
+    size = np.dtype(dtype).itemsize
+    return [np.ascontiguousarray(part.reshape(size, -1).T).view(dtype).ravel() for part in unpack(column, np.uint8)]
