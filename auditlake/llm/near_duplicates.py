@@ -325,10 +325,19 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The (a, b) of ``pairs`` whose ids are in different components."""
+    """The (a, b) of ``pairs`` whose ids are in different components, with these as ``of_a`` and ``of_b``."""
     for side in ("a", "b"):
-        pairs = pairs.join(labels.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
-    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+        of = labels.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
+        pairs = pairs.join(of, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
+    return pairs.where("of_a != of_b").select("a", "b", "of_a", "of_b")
+
+
+def _with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels after further links: only the components that these connect are joined anew."""
+    joined = _components(_still_apart(links, labels).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    further = joined.select(F.col("id").alias("component"), F.col("component").alias("further"))
+    return (labels.join(further, "component", "left").select("id", F.coalesce("further", "component").alias("component"))
+            .union(joined.join(labels, "id", "left_anti").select("id", "component")).checkpoint())
 
 
 def _in_parts(crowds: DataFrame, labels: DataFrame) -> DataFrame:
@@ -356,8 +365,7 @@ def _join_crowds(docs: DataFrame, crowds: DataFrame, links: DataFrame, labels: D
                .withColumn("centre", F.coalesce("centre", "main")).drop("main", "component").checkpoint())
     spokes = compared(docs, centred.where("first != centre").select(F.col("centre").alias("a"), F.col("first").alias("b")).distinct(),
                       percent).checkpoint()
-    links = links.union(spokes.where("linked").select("a", "b"))
-    labels = _components(links)
+    labels = _with_links(labels, spokes.where("linked").select("a", "b"))
     distance = spokes.select(F.col("a").alias("centre"), F.col("b").alias("first"), "apart")
     members = (_in_parts(centred.join(distance, ["centre", "first"], "left").withColumn("apart", F.coalesce("apart", F.lit(0))), labels)
                .checkpoint())
@@ -368,7 +376,7 @@ def _join_crowds(docs: DataFrame, crowds: DataFrame, links: DataFrame, labels: D
                    & ((100 + percent) * (F.col("x.differing") + F.col("y.differing")) <= (100 - percent) * total))
             .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b"))
             .distinct().checkpoint())
-    return labels if more.isEmpty() else _components(links.union(similar_pairs(docs, more, percent)))
+    return labels if more.isEmpty() else _with_links(labels, similar_pairs(docs, more, percent))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -406,10 +414,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .select("a", "b").checkpoint())
     links = similar_pairs(docs, tried, percent).checkpoint()
     labels = _components(links)
-    untried = _still_apart(pairs.join(tried, ["a", "b"], "left_anti"), labels).checkpoint()
+    untried = _still_apart(pairs.join(tried, ["a", "b"], "left_anti"), labels).select("a", "b").checkpoint()
     if not untried.isEmpty():
-        links = links.union(similar_pairs(docs, untried, percent)).checkpoint()
-        labels = _components(links)
+        found_later = similar_pairs(docs, untried, percent).checkpoint()
+        links = links.union(found_later)
+        labels = _with_links(labels, found_later)
     crowds = found.where("differing is not null").select(
         F.col("a").alias("signature"), F.col("b").alias("short"), "differing")
     if not crowds.isEmpty():
