@@ -74,17 +74,19 @@ def as_of_lookup(keys: DataFrame, key: str, epoch: str, catalog: DataFrame,
     """Resolve (key, epoch) pairs to the latest catalog row listed once at or before
     the epoch.
 
-    ``keys`` holds distinct (key, epoch) pairs, far fewer than events; each pair is
-    matched against that id's single listings (at most one per snapshot), and the
-    latest one wins. Returns key, epoch, snapshot_at and the value columns.
+    ``keys`` holds distinct (key, epoch) pairs, far fewer than events. Pairs and single
+    listings of an id lie on one timeline (at most one of each per snapshot), along which
+    the last listing is carried forward. Returns key, epoch, snapshot_at and the value columns.
     """
-    single = listed_once(catalog, catalog_key).select(
-        F.col(catalog_key).alias("_ck"), F.col(SNAPSHOT_AT).alias("_listed_at"), *value_cols)
-    candidates = keys.join(
-        single, (F.col(key) == F.col("_ck")) & (F.col("_listed_at") <= F.col(epoch)))
-    best = F.max_by(F.struct(F.col("_listed_at"), *[F.col(c) for c in value_cols]),
-                    F.col("_listed_at"))
-    resolved = candidates.groupBy(key, epoch).agg(best.alias("_best"))
-    return resolved.select(
-        key, epoch, F.col("_best._listed_at").alias(SNAPSHOT_AT),
-        *[F.col(f"_best.{c}").alias(c) for c in value_cols])
+    listings = listed_once(catalog, catalog_key).select(
+        F.col(catalog_key).alias(key), F.col(SNAPSHOT_AT).alias(epoch),
+        F.struct(SNAPSHOT_AT, *value_cols).alias("_listing"))
+    timeline = keys.select(key, epoch, F.lit(True).alias("_asked")).unionByName(
+        listings, allowMissingColumns=True)
+    # Equal times count as earlier, as the frame ends with the last row of the same time.
+    so_far = (Window.partitionBy(key).orderBy(epoch)
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        timeline.withColumn("_latest", F.last("_listing", ignorenulls=True).over(so_far))
+        .where(F.col("_asked") & F.col("_latest").isNotNull())
+        .select(key, epoch, *[F.col(f"_latest.{c}").alias(c) for c in (SNAPSHOT_AT, *value_cols)]))

@@ -312,13 +312,16 @@ def activity_cube(records: DataFrame) -> DataFrame:
     """Events and users for every grouping set of (day, Workload, ConsumptionMethod).
 
     level is the bit mask of rolled-up columns: 4 day, 2 Workload, 1 ConsumptionMethod.
+    Events are counted per user first, so that only these counts are copied for each grouping set.
     """
+    sides = ["day", "Workload", "ConsumptionMethod"]
     return (
         clean_events(records, columns=["Workload", "ConsumptionMethod"])
-        .cube("day", "Workload", "ConsumptionMethod")
+        .groupBy(*sides, "user").agg(F.count(F.lit(1)).alias("_events"))
+        .cube(*sides)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            F.count(F.lit(1)).alias("events"),
+            F.sum("_events").alias("events"),
             F.countDistinct("user").alias("users"),
         )
         .select("day", "Workload", "ConsumptionMethod", "level", "events", "users")
@@ -524,10 +527,13 @@ LATE_ADDRESS_DAYS = 7
 
 def user_client_addresses(records: DataFrame) -> DataFrame:
     """Per user and client address: first and last use, events, and whether the
-    address first appeared a week or more after the user's first event."""
+    address first appeared a week or more after the user's first event.
+
+    Events without an address count for the user's first event only.
+    """
     per_address = (
         clean_events(records, columns=["ClientIP"])
-        .where(F.col("user").isNotNull() & F.col("ClientIP").isNotNull())
+        .where(F.col("user").isNotNull())
         .groupBy("user", "ClientIP")
         .agg(
             F.min("event_time").alias("first_seen"),
@@ -535,13 +541,10 @@ def user_client_addresses(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("events"),
         )
     )
-    user_first = (
-        clean_events(records, columns=[]).where(F.col("user").isNotNull())
-        .groupBy("user").agg(F.min("event_time").alias("user_first"))
-    )
     late = hours_between("first_seen", "user_first") >= F.lit(24.0 * LATE_ADDRESS_DAYS)
     return (
-        per_address.join(user_first, "user")
+        per_address.withColumn("user_first", F.min("first_seen").over(Window.partitionBy("user")))
+        .where(F.col("ClientIP").isNotNull())
         .withColumn("late_new", late)
         .drop("user_first")
     )
