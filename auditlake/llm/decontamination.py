@@ -10,6 +10,8 @@ item and, where the benchmark has answers, enough of the item's answer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,8 +27,12 @@ COVERAGE = 0.6
 ANSWER_COVERAGE = 0.5
 # Words that every item keeps for the search, its rarest ones.
 LEAST_TERMS = 6
-# The benchmark goes to every task: its texts may take this much at most.
-MOST_BYTES = 64 << 20
+# Items go to every task. A benchmark with more text than this is searched for in parts.
+PART_BYTES = 8 << 20
+# Similarities of windows and items that a task holds at once.
+MOST_SIMILARITIES = 1 << 22
+# Terms whose sums travel in one row while the latent space is fitted.
+TERM_BLOCK = 1024
 # Windows are as long as the items they are compared with, in steps of a quarter.
 SCALES = (8, 16, 32, 64, 128, 256)
 
@@ -68,8 +74,9 @@ def latent_terms(spark: SparkSession, rows: list[np.ndarray], weight: np.ndarray
                  rank: int = RANK, rounds: int = 3, seed: int = 7) -> np.ndarray:
     """Terms in latent dimensions: right singular vectors of the passages' TF-IDF matrix.
 
-    Randomised subspace iteration: tasks multiply their passages with the current basis
-    and the sums are made orthogonal, a few times over.
+    Randomised subspace iteration: tasks multiply their passages with the current basis,
+    Spark adds their products up by blocks of terms, and the sum is made orthogonal, a few
+    times over.
     """
     rank = max(1, min(rank, len(rows)))
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(weight), min(rank + 8, len(weight)))))[0]
@@ -87,11 +94,24 @@ def latent_terms(spark: SparkSession, rows: list[np.ndarray], weight: np.ndarray
                     if length:
                         value = value / length
                         out[term] += np.outer(value, value @ basis[term])
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], ["sums"])
-
-        parts = passages.mapInArrow(multiply, "sums binary").toArrow()["sums"].to_pylist()
-        basis, sizes, _ = np.linalg.svd(sum(np.frombuffer(p, np.float64).reshape(basis.shape) for p in parts),
-                                        full_matrices=False)
+            for first in range(0, len(out), TERM_BLOCK):
+                block = out[first:first + TERM_BLOCK]
+                if block.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([first]), pa.array([block.tobytes()], pa.binary())], ["first", "sums"])
+
+        def add(table):
+            # In a fixed order, so that reruns round alike.
+            parts = sorted(table["sums"].to_pylist())
+            total = sum(np.frombuffer(p, np.float64) for p in parts)
+            return pa.table({"first": table["first"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+        schema = "first long, sums binary"
+        products = np.zeros_like(basis)
+        for row in passages.mapInArrow(multiply, schema).groupBy("first").applyInArrow(add, schema).toArrow().to_pylist():
+            block = np.frombuffer(row["sums"], np.float64).reshape(-1, basis.shape[1])
+            products[row["first"]:row["first"] + len(block)] = block
+        basis, sizes, _ = np.linalg.svd(products, full_matrices=False)
     return basis[:, :rank] * (sizes[:rank] > 1e-9)
 
 
@@ -133,9 +153,12 @@ class Index:
             start, low, high = start[full], low[full], high[full]
             vectors = sums[high] - sums[low]
             length = np.linalg.norm(vectors, axis=1)
-            close = (vectors @ self.vectors[items].T) >= cosine * np.maximum(length, 1e-9)[:, None]
-            for at, item in zip(*np.nonzero(close)):
-                found.setdefault((int(words.text[start[at]]), int(items[item])), []).append(int(start[at]))
+            least = cosine * np.maximum(length, 1e-9)[:, None]
+            at_once = max(1, MOST_SIMILARITIES // max(1, len(start)))
+            for first in range(0, len(items), at_once):
+                block = items[first:first + at_once]
+                for at, item in zip(*np.nonzero(vectors @ self.vectors[block].T >= least)):
+                    found.setdefault((int(words.text[start[at]]), int(block[item])), []).append(int(start[at]))
         return found
 
 
@@ -177,7 +200,7 @@ def covered(passage: np.ndarray, item: np.ndarray, answer: np.ndarray) -> tuple[
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text", answer: str | None = None,
                cosine: float = COSINE, coverage: float = COVERAGE,
-               answer_coverage: float = ANSWER_COVERAGE) -> DataFrame:
+               answer_coverage: float = ANSWER_COVERAGE, part_bytes: int = PART_BYTES) -> DataFrame:
     """(key, item, coverage, answer_coverage): rows that hold a benchmark item, one row per pair.
 
     ``coverage`` is the share of the item's words in a longest common subsequence with the
@@ -186,14 +209,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     Of several such passages the one with the highest coverage is given. Case of A-Z
     does not matter. Null and blank texts hold nothing; null and blank items are not
     looked for; an empty benchmark finds nothing. Repeated rows give repeated results.
+    A benchmark with more than ``part_bytes`` of text is split by item; each part is
+    searched for in all documents.
     """
-    spark = docs.sparkSession
     docs = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
     asked = benchmark.select(benchmark[item].cast("long").alias("item"), benchmark[item_text].alias("text"),
                              (benchmark[answer] if answer else F.lit(None).cast("string")).alias("answer")).where("text is not null")
     size = asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than {MOST_BYTES}: search it in parts")
+    parts = size // part_bytes + 1
+    found = [_leaks_of(docs, asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part),
+                       cosine, coverage, answer_coverage) for part in range(parts)]
+    return reduce(DataFrame.union, found).withColumnsRenamed({"key": key, "item": item})
+
+
+def _leaks_of(docs: DataFrame, asked: DataFrame, cosine: float, coverage: float,
+              answer_coverage: float) -> DataFrame:
+    """(key, item, coverage, answer_coverage) for items (item, text, answer) that fit into a task."""
     given = asked.distinct().orderBy("item", "text").collect()
     terms, rows = _vocabulary([r["text"] for r in given])
     answer_terms, answers = _vocabulary([r["answer"] or "" for r in given])
@@ -206,7 +237,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     for row in rows:
         telling[row[np.argsort(held[row])[:LEAST_TERMS]]] = True
     idf = np.where(telling, np.log((2 + n_docs) / (1 + held)), 0.0)
-    index = Index(terms, idf, latent_terms(spark, rows, idf), rows)
+    index = Index(terms, idf, latent_terms(docs.sparkSession, rows, idf), rows)
 
     def search(batches):
         for batch in batches:
@@ -231,8 +262,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                  pa.array(leaks["coverage"], pa.float64()), pa.array(leaks["answer_coverage"], pa.float64())],
                 ["key", "item", "coverage", "answer_coverage"])
 
-    return (docs.mapInArrow(search, "key long, item long, coverage double, answer_coverage double")
-            .withColumnsRenamed({"key": key, "item": item}))
+    return docs.mapInArrow(search, "key long, item long, coverage double, answer_coverage double")
 
 
 def benchmark_leaks_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 # Seeds that each source can choose from.
 SEEDS = 32
+# Sources whose targets are sent to every task, a few MB; more are joined by a shuffle.
+MOST_SOURCES = 50_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -68,6 +70,11 @@ def _copies(rate: Column, seed: Column, key: Column) -> Column:
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
+def _beside(sources: DataFrame) -> DataFrame:
+    """One row per source, made ready to be joined to documents without moving these."""
+    return F.broadcast(sources) if sources.limit(MOST_SOURCES + 1).count() <= MOST_SOURCES else sources
+
+
 # Columns that the mix adds.
 MADE = ("size", "source_size", "target", "copies")
 
@@ -78,7 +85,7 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, max_repeats).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0))
-    taken = (sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+    taken = (sizes.alias("d").join(_beside(targets).alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
              .groupBy("t.source", "source_size", "target", "rate")
              .agg(*[F.sum(F.col("size") * _copies(F.col("rate"), F.lit(k), F.col("key"))).alias(f"taken_{k}")
                     for k in range(seeds)]))
@@ -105,7 +112,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
                         word_count(docs[text]).alias("size")).checkpoint()
     plan = source_plan(sizes, weights, max_repeats, seeds).select(
         *[F.col(c).alias(f"_mix_{c}") for c in ("source", "source_size", "target", "rate", "seed")])
-    return docs.join(plan, docs[source].eqNullSafe(plan["_mix_source"])).select(
+    return docs.join(_beside(plan), docs[source].eqNullSafe(plan["_mix_source"])).select(
         *[docs[c] for c in own], word_count(docs[text]).alias("size"),
         F.col("_mix_source_size").alias("source_size"), F.col("_mix_target").alias("target"),
         _copies(F.col("_mix_rate"), F.col("_mix_seed"), docs[key]).alias("copies"))

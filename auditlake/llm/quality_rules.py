@@ -293,6 +293,17 @@ def _marked(labels: DataFrame) -> DataFrame:
     return marked
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text) of the rows of ``docs`` to learn from, at most ``LABELLED_ROWS`` labels, stored.
+
+    Both steps of learning can read these instead of the whole corpus.
+    """
+    checkpoint_root(docs.sparkSession)
+    # The corpus may have far more partitions than labelled rows.
+    return (docs.select("doc_id", "text").join(F.broadcast(_marked(labels).select("doc_id").distinct()), "doc_id", "left_semi")
+            .checkpoint().coalesce(64))
+
+
 def toxic_words_from_labels(docs: DataFrame, labels: DataFrame) -> list[str]:
     """Words typical of documents that ``labels`` (doc_id, quality, toxic) calls toxic, in lower case.
 
@@ -329,8 +340,9 @@ def quality_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics and the learned verdict for every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, source_dir, "labels")
-    toxic_words = toxic_words_from_labels(docs, labels)
-    rules = rules_from_labels(docs, labels, toxic_words)
+    known = labelled_documents(docs, labels)
+    toxic_words = toxic_words_from_labels(known, labels)
+    rules = rules_from_labels(known, labels, toxic_words)
     return apply_rules(with_statistics(docs, toxic_words=toxic_words), rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "rule")
