@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from auditlake.llm.decontamination import find_leaks
 from auditlake.llm.mixing import mixed_documents
 from auditlake.llm.near_duplicates import near_duplicates
-from auditlake.llm.quality_rules import apply_rules, rules_from_labels, toxic_words_from_labels, with_statistics
+from auditlake.llm.quality_rules import (
+    apply_rules, labelled_documents, rules_from_labels, toxic_words_from_labels, with_statistics,
+)
 from auditlake.llm.sharding import shard_documents
 from auditlake.session import new_work_path
 from auditlake.sources.tables import read_table
@@ -21,8 +23,9 @@ from auditlake.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that fail the base tests or a rule learned from the labelled ones."""
     labels = read_table(spark, source_dir, "labels")
-    toxic_words = toxic_words_from_labels(docs, labels)
-    rules = rules_from_labels(docs, labels, toxic_words)
+    known = labelled_documents(docs, labels)
+    toxic_words = toxic_words_from_labels(known, labels)
+    rules = rules_from_labels(known, labels, toxic_words)
     # Statistics must not overwrite the corpus's own columns.
     own = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
     judged = apply_rules(with_statistics(docs.withColumnsRenamed(own), toxic_words=toxic_words), rules)
