@@ -215,7 +215,8 @@ def daily_audit_load(spark: SparkSession, records: DataFrame, datasets: DataFram
     load_days = _load_days(records, days)
     if not load_days:
         return LoadReport(0, [], quarantine_path, conflicts_path)
-    rows = audit_rows(records, datasets, capacities, load_days)
+    # Without chosen days every readable event counts, so none has to be looked up by day.
+    rows = audit_rows(records, datasets, capacities, None if days is None else load_days)
     added = append_new_events(spark, rows, table_path, load_days)
     return LoadReport(added, load_days, quarantine_path, conflicts_path)
 
