@@ -58,6 +58,24 @@ def test_removed_bytes_equal_a_table_of_all_windows(spark, monkeypatch, most_pie
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most_pieces", [1000, 0])
+def test_a_passage_that_only_overlaps_itself_is_removed(spark, monkeypatch, most_pieces):
+    monkeypatch.setattr(byte_repeats, "MOST_PIECES", most_pieces)
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefg ", k=n))
+
+    # Made-up texts: one unit repeated over little more than a window, alone or inside other letters.
+    texts = ["a" * 401, "a" * 400]
+    for period in (2, 7, 60, 180, 368, 369, 370, 399, 400, 450):
+        loop = (letters(period) * 300)[:period + 400 + rng.randint(0, 150)]
+        texts += [loop, letters(600) + letters(period).join(["", "", ""]) + letters(90), letters(300) + loop[1:] + letters(500)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA)
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_bytes(docs).collect())
+    assert got == [(i, *row) for i, row in enumerate(by_window_table(texts, 400))]
+
+
 def test_merged_transforms_find_what_a_count_finds():
     rng = random.Random(3)
     for length in (8, 13, 40):
