@@ -41,6 +41,8 @@ CROWD_PARTNERS = 3
 COMMON = 1 << 18
 # Up to so many pairs (16 bytes each) are sent to all tasks; more are joined by shuffling.
 MOST_PAIRS = 2_000_000
+# Up to so many links (16 bytes each) are followed at once; more are followed by joins, round by round.
+FEW_LINKS = 1 << 20
 # Sets below this size use every 5-gram as a part of its own.
 SMALL = 512
 # A member of a set is kept as 52 bits of its hash below 12 bits for its text in a chunk.
@@ -273,7 +275,10 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def compared(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` with ``apart``, the members in only one of the two sets, and whether they link."""
+    """The (a, b) of ``pairs`` with ``apart``, the members in only one of the two sets, and whether they link.
+
+    ``pairs`` are read several times, so they should be stored.
+    """
     def compare(batches):
         for batch in batches:
             apart, linked = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
@@ -293,7 +298,6 @@ def compared(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 [batch.column("a"), batch.column("b"), pa.array(np.concatenate(apart)), pa.array(np.concatenate(linked))],
                 ["a", "b", "apart", "linked"])
 
-    pairs = pairs.checkpoint()
     few = pairs.count() <= MOST_PAIRS
 
     def sent(df: DataFrame) -> DataFrame:
@@ -317,8 +321,27 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * _differing_cells(a, b) <= (100 - percent) * (size_a + size_b)))
 
 
+def _follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, component) for the ids of all links in the batches."""
+    links = [np.stack([batch.column(c).to_numpy() for c in ("a", "b")]) for batch in batches]
+    if not links:
+        return
+    ids, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    least, before = np.arange(len(ids)), None
+    while before is None or (least != before).any():
+        before, least = least, least.copy()
+        lower = np.minimum(before[a], before[b])
+        np.minimum.at(least, before[a], lower)
+        np.minimum.at(least, before[b], lower)
+        least = least[least]
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[least])], ["id", "component"])
+
+
 def _components(links: DataFrame) -> DataFrame:
-    """(id, component) for every linked id, the component named by its least id."""
+    """(id, component) for every id in the stored ``links``, the component named by its least id."""
+    if links.count() <= FEW_LINKS:
+        return links.select("a", "b").coalesce(1).mapInArrow(_follow_links, "id long, component long").checkpoint()
     hubs = links.select(F.col("a").alias("id"), F.col("a").alias("hub"))
     return bipartite_components(links.select(F.col("b").alias("id"), F.col("a").alias("hub")).union(hubs),
                                 "id", "hub")
@@ -334,7 +357,7 @@ def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Labels after further links: only the components that these connect are joined anew."""
-    joined = _components(_still_apart(links, labels).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    joined = _components(_still_apart(links, labels).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).checkpoint())
     further = joined.select(F.col("id").alias("component"), F.col("component").alias("further"))
     return (labels.join(further, "component", "left").select("id", F.coalesce("further", "component").alias("component"))
             .union(joined.join(labels, "id", "left_anti").select("id", "component")).checkpoint())
@@ -363,8 +386,8 @@ def _join_crowds(docs: DataFrame, crowds: DataFrame, links: DataFrame, labels: D
                .groupBy("component").agg(F.max_by("id", F.struct("n", "id")).alias("centre")))
     centred = (_in_parts(crowds, labels).join(centres.withColumnRenamed("component", "main"), "main", "left")
                .withColumn("centre", F.coalesce("centre", "main")).drop("main", "component").checkpoint())
-    spokes = compared(docs, centred.where("first != centre").select(F.col("centre").alias("a"), F.col("first").alias("b")).distinct(),
-                      percent).checkpoint()
+    spokes = compared(docs, centred.where("first != centre").select(F.col("centre").alias("a"), F.col("first").alias("b"))
+                      .distinct().checkpoint(), percent).checkpoint()
     labels = _with_links(labels, spokes.where("linked").select("a", "b"))
     distance = spokes.select(F.col("a").alias("centre"), F.col("b").alias("first"), "apart")
     members = (_in_parts(centred.join(distance, ["centre", "first"], "left").withColumn("apart", F.coalesce("apart", F.lit(0))), labels)
@@ -397,7 +420,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                               + ", ".join(f"{c} long" for c in CELLS)).checkpoint()
     sets = members.where("n_shingles > 0").groupBy("set").agg(
         F.min("id").alias("first"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"),
-        *[F.max(c).alias(c) for c in CELLS]).withColumn("short", F.col("set").bitwiseAND(F.lit(SHORT)))
+        *[F.max(c).alias(c) for c in CELLS]).withColumn("short", F.col("set").bitwiseAND(F.lit(SHORT))).checkpoint()
     found = candidates(docs, common_shingles(docs), percent).checkpoint()
 
     def named(pairs: DataFrame) -> DataFrame:
