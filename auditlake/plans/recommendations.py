@@ -24,6 +24,8 @@ RANK = 12
 TASTES = [0.0, 0.3, 1.0, 3.0]
 # Reports scored at a time; their factors are sent to all tasks.
 MOST_REPORTS = 200_000
+# Scores that a task holds at a time (8 bytes each).
+MOST_SCORES = 2_000_000
 
 
 def user_report_views(views: DataFrame) -> DataFrame:
@@ -53,26 +55,37 @@ def recommend(pairs: DataFrame, tastes: list[float], most: int = BEST, seed: int
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("score")
 
 
+def _best(value: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the highest values of each row above minus infinity, best first, ties by column."""
+    least = np.full(len(value), -np.inf)
+    if most < value.shape[1]:
+        least = np.partition(value, value.shape[1] - most, axis=1)[:, value.shape[1] - most]
+    row, column = np.nonzero((value >= least[:, None]) & (value > -np.inf))
+    order = np.lexsort((column, -value[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[place < most], column[place < most]
+
+
 def _scorer(reports: pa.Table, tastes: list[float], most: int):
     number, names = reports["report_no"].to_numpy(), reports["ReportId"].combine_chunks()
     factors = np.array(reports["features"].to_pylist(), np.float64)
     popular = np.log1p(reports["users"].to_numpy())
     place = np.full(int(number.max()) + 1, -1)
     place[number] = np.arange(len(number))
+    users = min(256, max(1, MOST_SCORES // len(number)))
 
     def score(batches):
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for at in range(0, len(batch), users):
+                part = batch.slice(at, users)
                 taste = np.array(part.column("features").to_pylist(), np.float64) @ factors.T
                 seen = [place[[n for n in s if n < len(place)]] for s in part.column("seen").to_pylist()]
                 for weight in tastes:
                     value = popular + weight * taste
                     for row, own in enumerate(seen):
                         value[row, own[own >= 0]] = -np.inf
-                    best = np.argsort(-value, axis=1, kind="stable")[:, :most]
-                    row, column = np.nonzero(np.take_along_axis(value, best, 1) > -np.inf)
-                    chosen = best[row, column]
+                    row, chosen = _best(value, most)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(row), weight)), part.column("user").take(pa.array(row)),
                          names.take(pa.array(chosen)), pa.array(value[row, chosen])], ["taste", "user", "ReportId", "score"])
