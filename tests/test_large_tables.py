@@ -38,3 +38,16 @@ def test_scores_of_many_reports_are_held_for_few_users_at_a_time():
     best = np.argsort(-value, axis=1, kind="stable")[:, :10]
     assert found["ReportId"].to_pylist() == [f"r{i:06}" for i in best.ravel()]
     assert found["user"].to_pylist() == [f"u{i:03}" for i in range(256) for _ in range(10)]
+
+
+def test_records_of_other_days_are_not_shuffled(spark):
+    rows = [("a", "2024-03-15T10:00:00"), ("a", "2024-03-17T10:00:00"), ("b", "2024-03-14T10:00:00"),
+            (None, "2024-03-15T11:00:00"), (None, "2024-03-16T11:00:00")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the records were many
+    try:
+        found = loads.records_of_days(spark.createDataFrame(rows, "Id string, CreationTime string"), ["2024-03-15"])
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect()), key=str) == sorted([rows[0], rows[1], rows[3]], key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
