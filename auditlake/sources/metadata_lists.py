@@ -19,6 +19,9 @@ from auditlake.sources.audit_store import append_unlisted
 from auditlake.sources.tables import METADATA_RESPONSES, read_table
 
 SNAPSHOT = ["list_name", "snapshot_at"]
+# Items held as Python objects at a time, besides the response they are read from.
+ITEMS = 1000
+ITEM_TYPE = pa.map_(pa.string(), pa.string())
 SNAPSHOT_SCHEMA = "id string, fields map<string, string>, list_name string, snapshot_at timestamp"
 
 
@@ -53,8 +56,8 @@ def _no_number(text: str):
     raise ValueError(f"{text} is no JSON number")
 
 
-def read_items(status: int | None, body: str | None) -> tuple[str | None, list[dict[str, str]]]:
-    """Why a response can't be read ('status', 'malformed', 'no_items'; None if it can), and its items."""
+def parse_response(status: int | None, body: str | None) -> tuple[str | None, list]:
+    """Why a response can't be read ('status', 'malformed', 'no_items'; None if it can), and its items as parsed."""
     if status != 200:
         return "status", []
     try:
@@ -65,7 +68,27 @@ def read_items(status: int | None, body: str | None) -> tuple[str | None, list[d
         return "malformed", []
     if not isinstance(page.get("value"), list):
         return "no_items", []
-    return None, [item_fields(item) if isinstance(item, dict) else {} for item in page["value"]]
+    return None, page["value"]
+
+
+def read_items(status: int | None, body: str | None) -> tuple[str | None, list[dict[str, str]]]:
+    """Why a response can't be read, if so, and the fields of its items."""
+    reason, items = parse_response(status, body)
+    return reason, [*map(fields_of, items)]
+
+
+def fields_of(item) -> dict[str, str]:
+    return item_fields(item) if isinstance(item, dict) else {}
+
+
+def item_table(items: list) -> pa.Array:
+    """The fields of each item. Parsed items are dropped from the list as they are converted."""
+    parts = [pa.array([], ITEM_TYPE)]
+    items.reverse()
+    while items:
+        some = [items.pop() for _ in range(min(ITEMS, len(items)))]
+        parts.append(pa.array([list(fields_of(item).items()) for item in some], ITEM_TYPE))
+    return pa.concat_arrays(parts)
 
 
 def with_items(responses: DataFrame) -> DataFrame:
@@ -73,12 +96,13 @@ def with_items(responses: DataFrame) -> DataFrame:
     kept = ["response_id", "list_name", "run_at", "request_uri", "status_code"]
 
     def parse(batches):
-        for batch in batches:
-            read = [read_items(*r) for r in zip(batch.column("status_code").to_pylist(), batch.column("body").to_pylist())]
+        # One response at a time: a list of a large tenant takes many times its size once parsed.
+        for one in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            reason, parsed = parse_response(one.column("status_code")[0].as_py(), one.column("body")[0].as_py())
+            items = item_table(parsed)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array([r[0] for r in read], pa.string()),
-                 pa.array([[list(fields.items()) for fields in r[1]] for r in read], pa.list_(pa.map_(pa.string(), pa.string())))],
-                [*kept, "reason", "items"])
+                [*(one.column(c) for c in kept), pa.array([reason], pa.string()),
+                 pa.ListArray.from_arrays(pa.array([0, len(items)], pa.int32()), items)], [*kept, "reason", "items"])
 
     schema = ", ".join(f"{c} {responses.schema[c].dataType.simpleString()}" for c in kept)
     return responses.select(*kept, "body").mapInArrow(parse, f"{schema}, reason string, items array<map<string, string>>")

@@ -40,6 +40,13 @@ def test_scores_of_many_reports_are_held_for_few_users_at_a_time():
     assert found["user"].to_pylist() == [f"u{i:03}" for i in range(256) for _ in range(10)]
 
 
+def test_items_of_a_response_are_converted_a_few_at_a_time():
+    items = [{"id": f"d{i}", "owner": {"name": f"n{i}"}, "size": metadata_lists.Number(i), "none": None} for i in range(30_000)]
+    peak, found = peak_mb(lambda: metadata_lists.item_table([*items, 5]))
+    assert peak < 5
+    assert found.to_pylist() == [[("id", f"d{i}"), ("owner.name", f"n{i}"), ("size", str(i))] for i in range(30_000)] + [[]]
+
+
 def test_records_of_other_days_are_not_shuffled(spark):
     rows = [("a", "2024-03-15T10:00:00"), ("a", "2024-03-17T10:00:00"), ("b", "2024-03-14T10:00:00"),
             (None, "2024-03-15T11:00:00"), (None, "2024-03-16T11:00:00")]
