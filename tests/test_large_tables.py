@@ -58,3 +58,15 @@ def test_records_of_other_days_are_not_shuffled(spark):
         assert sorted(map(tuple, found.collect()), key=str) == sorted([rows[0], rows[1], rows[3]], key=str)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_events_are_stored_once_while_their_file_is_sought(spark):
+    spark.sparkContext.setCheckpointDir(layout.checkpoint_root(spark))
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    events = spark.range(20_000).selectExpr(
+        "sha2(string(id), 256) AS EventId", "date_add(date'2024-03-01', int(id % 50)) AS day",
+        "concat('u', id % 301) AS user", "concat('r', id % 97) AS ReportId")
+    placed = layout.with_file_number(events, 64)
+    assert placed.select("file_no").distinct().count() == 64
+    sizes = [sum(os.path.getsize(f"{at}/{f}") for f in files) for at, _, files in os.walk(folder)]
+    assert sum(sizes) < 2 * max(sizes)
