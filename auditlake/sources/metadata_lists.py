@@ -28,6 +28,8 @@ SNAPSHOT_SCHEMA = "id string, fields map<string, string>, list_name string, snap
 class Number(str):
     """A JSON number as it was written."""
 
+    __slots__ = ()
+
 
 def json_text(value) -> str:
     """Compact JSON text of a parsed value, numbers as written."""

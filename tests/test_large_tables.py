@@ -47,6 +47,10 @@ def test_items_of_a_response_are_converted_a_few_at_a_time():
     assert found.to_pylist() == [[("id", f"d{i}"), ("owner.name", f"n{i}"), ("size", str(i))] for i in range(30_000)] + [[]]
 
 
+def test_numbers_of_a_response_take_no_more_than_their_text():
+    assert not hasattr(metadata_lists.Number("1"), "__dict__")
+
+
 def test_records_of_other_days_are_not_shuffled(spark):
     rows = [("a", "2024-03-15T10:00:00"), ("a", "2024-03-17T10:00:00"), ("b", "2024-03-14T10:00:00"),
             (None, "2024-03-15T11:00:00"), (None, "2024-03-16T11:00:00")]
