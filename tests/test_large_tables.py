@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tracemalloc
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
-from auditlake.plans import layout, loads, recommendations
+from auditlake.plans import content, layout, loads, recommendations
 from auditlake.sources import metadata_lists
 
 
@@ -74,3 +76,36 @@ def test_events_are_stored_once_while_their_file_is_sought(spark):
     assert placed.select("file_no").distinct().count() == 64
     sizes = [sum(os.path.getsize(f"{at}/{f}") for f in files) for at, _, files in os.walk(folder)]
     assert sum(sizes) < 2 * max(sizes)
+
+
+def shuffled_records(plan) -> int:
+    """Rows written by all exchanges of a plan that has run."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_records(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return shuffled_records(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_records(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_pairs_of_reports_are_counted_without_being_shuffled(spark):
+    # Made-up views of one busy account and a few other people.
+    rng = np.random.default_rng(5)
+    seen = {("busy", day): np.flatnonzero(rng.random(300) < 0.3).tolist() for day in range(1, 21)}
+    seen |= {(f"u{k % 4}", 1 + k // 4): rng.integers(0, 12, 5).tolist() for k in range(40)}
+    rows = [(f"{user}-{day}-{n}", f"2024-03-{day:02}T10:00:00", user, f"r{report}", "ViewReport", 1)
+            for (user, day), reports in seen.items() for n, report in enumerate(reports)]
+    records = spark.createDataFrame(
+        rows, "Id string, CreationTime string, UserId string, ReportId string, Operation string, page_id long"
+    ).selectExpr("*", "timestamp'2024-05-01' AS landed_at")
+    baskets, users = Counter(), {}
+    for (user, _), reports in seen.items():
+        for pair in combinations(sorted({f"r{r}" for r in reports}), 2):
+            baskets[pair] += 1
+            users.setdefault(pair, set()).add(user)
+    expected = sorted((*pair, n, len(users[pair])) for pair, n in baskets.items() if n >= 5)
+    for pairs_per_task in (content.PAIRS_PER_TASK, 2_000):
+        found = content.report_co_usage_pairs(records, pairs_per_task=pairs_per_task)
+        assert sorted(map(tuple, found.collect())) == expected
+        assert shuffled_records(found._jdf.queryExecution().executedPlan()) < len(baskets) / 2
