@@ -10,8 +10,9 @@ share, two similar sets always have a signature in common. Signatures made up of
 5-grams come last. If two sets first agree there, everything before it differs, and that
 alone is mostly too much for sets that share no more than a popular passage.
 
-Sets that share a signature are compared on their whole texts. Equal sets are merged
-first. Each set then meets one of its partners, which mostly connects all that belong
+Sets that share a signature are compared on their whole texts, unless 512 bits kept of each
+set show them to be too different: texts travel to be compared, these bits are few. Equal sets
+are merged first. Each set then meets one of its partners, which mostly connects all that belong
 together; only pairs that are still apart afterwards are compared as well. Members of a
 large group are paired with a few others each, then with the group's centre. Their distances
 from the centre rule out nearly all pairs that this leaves apart.
@@ -20,6 +21,7 @@ from the centre rule out nearly all pairs that this leaves apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,7 @@ COMMON = 1 << 18
 MOST_PAIRS = 2_000_000
 # Up to so many links (16 bytes each) are followed at once; more are followed by joins, round by round.
 FEW_LINKS = 1 << 20
-# Sets below this size use every 5-gram as a part of its own.
+# Sets below this size use every 5-gram as a part of its own, and count members in their cells.
 SMALL = 512
 # A member of a set is kept as 52 bits of its hash below 12 bits for its text in a chunk.
 BITS = np.uint64(52)
@@ -81,15 +83,33 @@ def _per_text(codes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     return size, mix(sums[end] - sums[end - size] + size.astype(np.uint64))
 
 
-def _parities(codes: np.ndarray, texts: int) -> np.ndarray:
-    """For each text, whether an odd number of its members falls into each of 512 cells, as 8 numbers.
+def _cells(codes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """One bit for each of 512 cells that the members of a text's set fall into, as 8 numbers.
 
-    Every member by which two sets differ changes one cell, so sets differ in at least as
-    many members as cells.
+    For a set below ``SMALL`` it says whether the cell holds an odd number of members. Every
+    member by which two sets differ changes one cell, so sets differ in at least as many
+    members as cells. In larger sets all cells would differ in half of the cases, however
+    many members are shared; there it is a bit of the cell's least member. Two sets have the
+    same least member as often as they share members.
     """
     cell = (codes >> BITS).astype(np.int64) * 512 + (codes & np.uint64(511)).astype(np.int64)
-    odd = (np.bincount(cell, minlength=texts * 512) & 1).astype(bool)
-    return np.packbits(odd.reshape(texts, 512), axis=1).view(np.int64)
+    odd = np.bincount(cell, minlength=len(size) * 512) & 1
+    least = np.zeros(len(size) * 512, np.uint64)
+    least[cell] = codes
+    np.minimum.at(least, cell, codes)
+    bits = np.where(np.repeat(size < SMALL, 512), odd, (least >> np.uint64(9) & np.uint64(1)).astype(np.int64))
+    return np.packbits(bits.reshape(len(size), 512).astype(bool), axis=1).view(np.int64)
+
+
+def most_cells(percent: int) -> int:
+    """Cells in which two similar large sets differ at most, but for a chance of one in 10^12."""
+    # Where least members differ, their bits are still equal in half of the cases.
+    differ = (100 - percent) / 200
+    most, chance = 512, differ ** 512
+    while most and chance < 1e-12:
+        most -= 1
+        chance += comb(512, most) * differ ** most * (1 - differ) ** (512 - most)
+    return most
 
 
 def most_different(size: np.ndarray, percent: int) -> np.ndarray:
@@ -152,7 +172,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size, value = _per_text(codes, to - at)
             sizes.append(size)
             hashes.append(value)
-            cells.append(_parities(codes, to - at))
+            cells.append(_cells(codes, size))
         cells = np.concatenate(cells)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(np.concatenate(sizes), pa.int64()),
@@ -169,14 +189,23 @@ def common_shingles(docs: DataFrame, most: int = COMMON) -> np.ndarray:
         for batch in batches:
             found = [text_sets(words) & MEMBER for _, _, words in chunks(batch.column("text"), lower=True)]
             value, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            often = times > 7
+            often = times > 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(value[often].view(np.int64)), pa.array(times[often], pa.int64())], ["member", "n"])
 
-    rows = (docs.select("text").mapInArrow(count, "member long, n long")
-            .groupBy("member").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "member").limit(most)
-            .select("member").toArrow())
-    return np.sort(rows["member"].to_numpy().view(np.uint64))
+    counted = (docs.select("text").mapInArrow(count, "member long, n long")
+               .groupBy("member").agg(F.sum("n").alias("n")).where("n > 3")
+               .select("member", F.floor(8 * F.log2("n")).alias("level")).checkpoint())
+    # Levels are taken from the top while they fit, so that no task has to sort all 5-grams.
+    least, room = None, most
+    for level, n in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        least = level
+    if least is None:
+        return np.zeros(0, np.uint64)
+    return np.sort(counted.where(F.col("level") >= least).select("member").toArrow()["member"].to_numpy().view(np.uint64))
 
 
 def _groups(signature: np.ndarray, own: np.ndarray, size: np.ndarray, differing: np.ndarray, percent: int):
@@ -317,8 +346,11 @@ def _differing_cells(a: str, b: str) -> Column:
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and cells leave it open that two sets are similar enough."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-            & ((100 + percent) * _differing_cells(a, b) <= (100 - percent) * (size_a + size_b)))
+    smaller, larger, cells = F.least(size_a, size_b), F.greatest(size_a, size_b), _differing_cells(a, b)
+    # Cells of a small and a large set say different things.
+    return ((100 * smaller >= percent * larger)
+            & F.when(larger < SMALL, (100 + percent) * cells <= (100 - percent) * (size_a + size_b))
+            .when(smaller >= SMALL, cells <= most_cells(percent)).otherwise(True))
 
 
 def _follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -412,7 +444,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     merged before, and rows with a null key are left out. Other columns are ignored.
 
     No link is lost, apart from chances below one in 10^12: two different sets with one
-    64-bit hash, or a set with most of its members in very few parts.
+    64-bit hash, a set with most of its members in very few parts, or two large similar
+    sets whose least members differ far more often than the others.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
